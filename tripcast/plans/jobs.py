@@ -402,3 +402,137 @@ def baseline_backtest(spark: SparkSession, folder: str, months=BACKTEST_MONTHS)
         F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
         F.col("n").alias("n_test"), "mae", "rmse", "r2",
     )
+
+
+# ================================================================ duration models
+
+def _split_fold(month: dt.date = SPLIT_MONTH) -> "training.Fold":
+    from tripcast.plans import training
+    return training.Fold(month, 3, {}, f"{training.RUN_PREFIX}_{month:%Y-%m}")
+
+
+def train_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit one model on the three months before 2024-06, save it, report test accuracy."""
+    from tripcast.plans import training
+    layers = Layers(spark, folder, "train-model")
+    res = training.walk_forward(spark, layers.complete(), layers.path("models"), [_split_fold()], parallelism=1)
+    return res.metrics.select("test_month", "n_train", "n_test", "mae", "rmse", "r2")
+
+
+def _fitted_with_ids(spark: SparkSession, folder: str, name: str):
+    """The split model fitted and saved, and its test rows tagged with trip ids."""
+    from tripcast.plans import training
+    layers = Layers(spark, folder, name)
+    feats = layers.features().drop(B.PICKUP_MONTH)
+    ids_path = layers.path("features_with_ids")
+    TB.save_table(with_trip_ids(feats), ids_path, mode="replace")
+    rows = FE.complete_cases(spark.read.parquet(ids_path))
+    fold = _split_fold()
+    train, test = fold.windows(rows)
+    model = training.fit(train)
+    model_path = layers.path("model")
+    model.write().overwrite().save(model_path)
+    return layers, model, model_path, test
+
+
+def score_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 2024-06 test trip scored by the model fitted on the three months before."""
+    _, model, _, test = _fitted_with_ids(spark, folder, "score")
+    return model.transform(test).select("trip_id", F.col(FE.LABEL).alias("actual"),
+                                        F.col("prediction").cast("double").alias("prediction"))
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Split count and mean split gain per feature of the 2024-06 model."""
+    from tripcast.plans import training
+    _, _, model_path, _ = _fitted_with_ids(spark, folder, "importance")
+    imp = training.booster_importance(spark, model_path)
+    return imp.select("importance_type", "feature", "importance", F.lit("2024-06").alias("test_month"))
+
+
+def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the 2024-06 model, load it in a new session and score the test rows with both."""
+    from pyspark.ml import PipelineModel
+    layers, model, model_path, test = _fitted_with_ids(spark, folder, "round-trip")
+    test_path = layers.path("test_rows")
+    TB.save_table(test, test_path, mode="replace")
+    before = model.transform(spark.read.parquet(test_path)).select(
+        "trip_id", F.col("prediction").cast("double").alias("prediction_before"))
+    other = spark.newSession()
+    reloaded = PipelineModel.load(model_path)
+    after_path = layers.path("scored_after_reload")
+    reloaded.transform(other.read.parquet(test_path)).select(
+        "trip_id", F.col("prediction").cast("double").alias("prediction_after")
+    ).write.mode("overwrite").parquet(after_path)
+    return before.join(spark.read.parquet(after_path), "trip_id", "full")
+
+
+def _backtest(spark: SparkSession, folder: str, name: str):
+    from tripcast.plans import training
+    layers = Layers(spark, folder, name)
+    folds = training.monthly_folds(_month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1]))
+    return training.walk_forward(spark, layers.complete(), layers.path("backtest"), folds)
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain month by month through 2024 on the three preceding months; log every run."""
+    res = _backtest(spark, folder, "backtest")
+    return res.metrics_log.join(res.metrics.select("run_name", "n_train", "n_test"), "run_name").select(
+        "test_month", "train_start", "train_end", "run_name", "n_train", "n_test", "mae", "rmse", "r2")
+
+
+def run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest's run records, each stored with its model."""
+    res = _backtest(spark, folder, "run-log")
+    return res.runs.select("run_name", "test_month", "params", "metrics", "tags", "top_gain", "top_weight")
+
+
+def evaluation_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest's metrics log (the ranked importance log is stored beside it)."""
+    res = _backtest(spark, folder, "evaluation-log")
+    return res.metrics_log.select("run_name", "test_month", "train_start", "train_end", "mae", "rmse", "r2")
+
+
+def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual and predicted minutes of every test trip of every backtest run."""
+    res = _backtest(spark, folder, "prediction-log")
+    return res.predictions.select("pickup_date", "actual_duration_min", "predicted_duration_min",
+                                  "run_name", "test_month")
+
+
+def tune_on_validation_month(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONTH) -> DataFrame:
+    """Compare six learner configurations on the month before ``month``, ranked by MAE."""
+    from tripcast.plans import training
+    layers = Layers(spark, folder, "tune")
+    folds = [training.Fold(month, 3, cfg, name, validate=True) for name, cfg in training.TUNING_CONFIGS.items()]
+    res = training.walk_forward(spark, layers.complete(), layers.path("tuning"), folds, parallelism=len(folds))
+    board = res.metrics.select(F.col("run_name").alias("config"), "n_train",
+                               F.col("n_test").alias("n_valid"), "mae", "rmse", "r2")
+    return training.leaderboard(board)
+
+
+def compare_train_windows(spark: SparkSession, folder: str, lengths=(3, 6, 9, 12)) -> DataFrame:
+    """Backtest 2024 with training windows of 3, 6, 9 and 12 months."""
+    from tripcast.plans import training
+    layers = Layers(spark, folder, "windows")
+    first, last = _month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1])
+    folds = [f for w in lengths for f in training.monthly_folds(first, last, w, prefix=f"w{w:02d}")]
+    res = training.walk_forward(spark, layers.complete(), layers.path("windows"), folds)
+    return res.metrics.select(
+        F.regexp_extract("run_name", r"^w(\d+)_", 1).cast("int").alias("train_months"),
+        "test_month", "n_train", "n_test", "mae", "rmse", "r2")
+
+
+def one_hot_encode(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONTH) -> DataFrame:
+    """Indicator vectors of the frequency-coded categories (fitted on the training window)."""
+    from pyspark.ml.feature import OneHotEncoder
+    from pyspark.ml.functions import vector_to_array
+    train, test = FE.rolling_split(Layers(spark, folder, "one-hot").complete(), month)
+    codes_ = encoding.frequency_codes(train)
+    idx = [f"{c}_idx" for c in FE.CATEGORICAL_FEATURES]
+    vec = [f"{c}_onehot" for c in FE.CATEGORICAL_FEATURES]
+    enc_train = encoding.encode(train, codes_).withColumn("split", F.lit("train"))
+    enc_test = encoding.encode(test, codes_).withColumn("split", F.lit("test"))
+    model = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=False, handleInvalid="keep").fit(enc_train)
+    both = enc_train.unionByName(enc_test)
+    return model.transform(both).select("split", *idx, *[vector_to_array(v).alias(v) for v in vec])
