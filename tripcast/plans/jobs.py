@@ -536,3 +536,114 @@ def one_hot_encode(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONT
     model = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=False, handleInvalid="keep").fit(enc_train)
     both = enc_train.unionByName(enc_test)
     return model.transform(both).select("split", *idx, *[vector_to_array(v).alias(v) for v in vec])
+
+
+# ================================================================ lean ingestion
+
+def _file_rows(trips: DataFrame, months: DataFrame) -> DataFrame:
+    """Rows of the trip files that name one of ``months`` (a small list of month starts)."""
+    named = trips.withColumn("_file_month", S.file_month("source_file"))
+    return named.join(F.broadcast(months.select(F.col("snapshot_month").alias("_file_month"))),
+                      "_file_month", "left_semi").drop("_file_month")
+
+
+def ingest_months(spark: SparkSession, folder: str, store: str, months: DataFrame) -> bool:
+    """Conform, clean (lean rules), attach zones, sample by route and append the months.
+
+    Quotas are computed per month inside one job over all the months. Nothing is written
+    when any of the months is already stored.
+    """
+    trips = _file_rows(S.landed_trips(spark, folder, "trusted"), months)
+    sample = B.sample_months(B.lean_silver(trips, B.zone_lookup(spark, folder)))
+    return TB.append_new_months(spark, sample, store)
+
+
+def ingest_month(spark: SparkSession, folder: str, month: dt.date = INGEST_MONTH,
+                 store: str | None = None) -> DataFrame:
+    """Ingest one monthly trip file into the lean silver store; returns the rows written."""
+    store = store or new_run_folder(spark, "lean-store") + "/silver_lean"
+    months = spark.createDataFrame([(month,)], "snapshot_month date")
+    ingest_months(spark, folder, store, months)
+    return spark.read.parquet(store).filter(F.col("snapshot_month") == F.lit(month)).select(*B.LEAN_COLUMNS)
+
+
+def backfill_months(spark: SparkSession, folder: str, first: str = "2023-01", last: str = "2024-12",
+                    store: str | None = None, runs: int = 2) -> DataFrame:
+    """Ingest every pending month in one run; a second run finds nothing pending.
+
+    Returns the store afterwards.
+    """
+    store = store or new_run_folder(spark, "lean-store") + "/silver_lean"
+    for _ in range(runs):
+        pending = TB.pending_months(TB.month_range(spark, first, last), TB.stored_months(spark, store))
+        if pending.limit(1).count() == 0:
+            break
+        ingest_months(spark, folder, store, pending)
+    return spark.read.parquet(store).select(*B.LEAN_COLUMNS)
+
+
+# ================================================================ end-to-end
+
+def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything from landed files: the lean ingestion of all months, the weather store,
+    warehouse silver, route history, trip features, then twelve monthly models.
+
+    Returns the backtest's per-month accuracy.
+    """
+    from tripcast.plans import training
+    layers = Layers(spark, folder, "full-build")
+    backfill_months(spark, folder, store=layers.path("silver_lean"), runs=1)
+    TB.upsert_keep_last(spark, layers.weather(), layers.path("weather_store"), WO.WEATHER_KEY)
+    folds = training.monthly_folds(_month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1]))
+    res = training.walk_forward(spark, layers.complete(), layers.path("backtest"), folds)
+    return res.metrics_log.join(res.metrics.select("run_name", "n_train", "n_test"), "run_name").select(
+        "test_month", "train_start", "train_end", "run_name", "n_train", "n_test", "mae", "rmse", "r2")
+
+
+def incremental_refresh(spark: SparkSession, folder: str, month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Add one monthly file to stored layers and train one model for that month.
+
+    The stored layers first hold every file but ``month``'s. Adding it rewrites only the
+    silver pickup-month partitions its rows fall in, the route-history snapshots those
+    months can affect (up to twelve months later) and the trip-feature partitions of the
+    same months; then one model is trained with ``month`` as its test month.
+    """
+    from tripcast.plans import training
+    layers = Layers(spark, folder, "incremental")
+    file_name = f"yellow_tripdata_{month:%Y-%m}.parquet"
+    trusted = S.landed_trips(spark, folder, "trusted")
+    zones_ = B.zone_lookup(spark, folder)
+    silver_path, hist_path, feat_path = layers.path("silver"), layers.path("history"), layers.path("features")
+
+    # Layers as they stood before the month arrived.
+    B.write_by_pickup_month(B.warehouse_silver(trusted.filter(F.col("source_file") != file_name), zones_),
+                            silver_path)
+    B.write_history(B.build_history(spark.read.parquet(silver_path)), hist_path)
+    weather_table, trip_cal = layers.weather(), layers.calendar()
+    B.write_features(B.feature_table(spark.read.parquet(silver_path), trip_cal, weather_table,
+                                     spark.read.parquet(hist_path)), feat_path)
+
+    # The new file: which pickup months does it touch?
+    arriving = B.warehouse_silver(trusted.filter(F.col("source_file") == file_name), zones_)
+    touched = arriving.select(F.trunc("tpep_pickup_datetime", "month").alias(B.PICKUP_MONTH)).distinct()
+    first_touched = touched.agg(F.min(B.PICKUP_MONTH)).first()[0]
+    if first_touched is None:
+        return spark.createDataFrame([], "test_month string, n_train bigint, n_test bigint, mae double, "
+                                         "rmse double, r2 double")
+    rebuilt = B.warehouse_silver(trusted, zones_).withColumn(
+        B.PICKUP_MONTH, F.trunc("tpep_pickup_datetime", "month")
+    ).join(F.broadcast(touched), B.PICKUP_MONTH, "left_semi")
+    TB.overwrite_partitions(rebuilt.hint("rebalance", B.PICKUP_MONTH), silver_path, [B.PICKUP_MONTH])
+
+    silver = spark.read.parquet(silver_path)
+    first, last = B.refresh_history(silver, hist_path, first_touched)
+    feats = B.feature_table(
+        silver.filter(F.col(B.PICKUP_MONTH).between(F.lit(first), F.lit(last))).drop(B.PICKUP_MONTH),
+        trip_cal, weather_table, spark.read.parquet(hist_path))
+    TB.overwrite_partitions(feats.withColumn(B.PICKUP_MONTH, F.trunc("tpep_pickup_datetime", "month")),
+                            feat_path, [B.PICKUP_MONTH])
+
+    rows = FE.complete_cases(spark.read.parquet(feat_path))
+    fold = training.Fold(month, 3, {}, f"{training.RUN_PREFIX}_{month:%Y-%m}")
+    res = training.walk_forward(spark, rows, layers.path("backtest"), [fold], parallelism=1)
+    return res.metrics.select("test_month", "n_train", "n_test", "mae", "rmse", "r2")
