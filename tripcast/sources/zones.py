@@ -29,3 +29,17 @@ def conform_zones(raw: DataFrame) -> DataFrame:
 
 def zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return conform_zones(read_table(spark, folder, ZONES))
+
+
+ZONE_CSV_SCHEMA = "LocationID bigint, Borough string, Zone string, service_zone string"
+
+
+def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a zone lookup delivered as CSV with a header, with a declared schema.
+
+    The text 'N/A' is left to ``conform_zones``, which turns exactly that text into null;
+    leading and trailing spaces in names are kept as delivered.
+    """
+    raw = spark.read.csv(path, header=True, schema=ZONE_CSV_SCHEMA, enforceSchema=False,
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return conform_zones(raw)
