@@ -25,3 +25,28 @@ def test_calendar_csv_round_trip(spark, small_tables):
     folder = new_run_folder(spark, "calendar-csv")
     cal.write.csv(folder, header=True)
     assert rows_of(read_calendar_csv(spark, folder).collect()) == rows_of(cal.collect())
+
+
+def test_weather_json_documents(spark):
+    import json
+    import os
+    from tripcast.sources.weather import flatten_weather, read_weather_json
+    folder = new_run_folder(spark, "weather-json").removeprefix("file:")
+    os.makedirs(folder)
+    # Two small documents made up for the test; one name has a space, one lacks cloud cover.
+    docs = {
+        "Staten Island_2024_01.json": {"latitude": 40.6, "longitude": -74.1, "timezone": "America/New_York",
+                                       "hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00"],
+                                                  "temperature_2m": [1.0, 2.0], "precipitation": [0.0, 6.0],
+                                                  "rain": [0.0, 6.0], "snowfall": [0.0, 0.0],
+                                                  "windspeed_10m": [3.0, 4.0], "cloudcover": [10.0, 20.0]}},
+        "bronx.json": {"latitude": 40.8, "longitude": -73.9, "timezone": "America/New_York",
+                       "hourly": {"time": ["2024-01-01T00:00"], "temperature_2m": [0.5], "precipitation": [0.0],
+                                  "snowfall": [0.0], "windspeed_10m": [1.0]}},
+    }
+    for name, doc in docs.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            json.dump(doc, fh)
+    flat = flatten_weather(read_weather_json(spark, folder))
+    got = sorted((r["borough"], r["precipitation"], r["cloudcover"]) for r in flat.collect())
+    assert got == [("bronx", 0.0, None), ("staten island", 0.0, 10.0), ("staten island", 6.0, 20.0)]

@@ -318,6 +318,18 @@ def run_summary(spark: SparkSession, folder: str, experiment: str = "Default") -
 
 # ================================================================ model preparation
 
+def trip_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip feature table: one row per silver trip with its trip features, calendar,
+    pickup-hour weather and point-in-time route history, stored by pickup month."""
+    return Layers(spark, folder, "features").features().drop(B.PICKUP_MONTH)
+
+
+def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows the models can use: label, all model inputs, pickup date and both
+    zones present."""
+    return Layers(spark, folder, "complete").complete().drop(B.PICKUP_MONTH)
+
+
 def rolling_split(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONTH) -> DataFrame:
     train, test = FE.rolling_split(Layers(spark, folder, "split").complete(), month)
     cols = ["tpep_pickup_datetime", "pickup_date", "pu_zone", "do_zone", "trip_duration_minutes"]

@@ -88,3 +88,28 @@ def flatten_weather(docs: DataFrame) -> DataFrame:
 
 def weather_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, WEATHER_DOCS)
+
+
+# Schema of a delivered hourly weather document.
+WEATHER_DOC_SCHEMA = T.StructType([
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("timezone", T.StringType()),
+    T.StructField("hourly", T.StructType(
+        [T.StructField("time", T.ArrayType(T.StringType()))]
+        + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in MEASURES]
+    )),
+])
+
+
+def read_weather_json(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Read delivered JSON documents (one per file) into the ``weather_docs`` shape.
+
+    ``file_name`` comes from the file itself, decoded from its URL form (a space in a
+    name arrives as %20), so the borough key can be taken from it.
+    """
+    docs = spark.read.schema(WEATHER_DOC_SCHEMA).json(paths, multiLine=True)
+    return docs.select(
+        F.try_url_decode(F.col("_metadata.file_name")).alias("file_name"),
+        "latitude", "longitude", "timezone", "hourly",
+    )
