@@ -399,11 +399,12 @@ def baseline_backtest(spark: SparkSession, folder: str, months=BACKTEST_MONTHS)
     scored = rows.filter((F.col("pickup_date") >= F.lit(first)) & (month_col <= F.lit(last))).select(
         month_col.alias("m"), F.col(FE.LABEL).alias("actual"), F.col(BASELINE).alias("prediction"))
     per_month = metrics.grouped_metrics(scored, ["m"])
-    # Training-window sizes: every complete row counts towards the three months after it.
-    lagged = rows.select(F.trunc("pickup_date", "month").alias("pm")).withColumn(
-        "lag", F.explode(F.sequence(F.lit(1), F.lit(3)))
-    ).select(F.add_months("pm", F.col("lag")).alias("m"))
-    n_train = lagged.groupBy("m").agg(F.count(F.lit(1)).alias("n_train"))
+    # Training-window sizes: monthly row counts, each credited to the three months after it
+    # (the fan-out touches months, not rows).
+    monthly = rows.groupBy(F.trunc("pickup_date", "month").alias("pm")).agg(F.count(F.lit(1)).alias("c"))
+    lagged = monthly.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(3)))) \
+        .select(F.add_months("pm", F.col("lag")).alias("m"), "c")
+    n_train = lagged.groupBy("m").agg(F.sum("c").alias("n_train"))
     out = per_month.join(n_train, "m", "left")
     label = F.date_format("m", "yyyy-MM")
     return out.select(
