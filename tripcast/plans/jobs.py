@@ -530,7 +530,7 @@ def compare_train_windows(spark: SparkSession, folder: str, lengths=(3, 6, 9, 12
     layers = Layers(spark, folder, "windows")
     first, last = _month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1])
     folds = [f for w in lengths for f in training.monthly_folds(first, last, w, prefix=f"w{w:02d}")]
-    res = training.walk_forward(spark, layers.complete(), layers.path("windows"), folds)
+    res = training.walk_forward(spark, layers.complete(), layers.path("windows"), folds, parallelism=24)
     return res.metrics.select(
         F.regexp_extract("run_name", r"^w(\d+)_", 1).cast("int").alias("train_months"),
         "test_month", "n_train", "n_test", "mae", "rmse", "r2")
