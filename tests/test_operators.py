@@ -15,6 +15,7 @@ from tripcast.operators.ids import with_trip_ids
 from tripcast.sources.trips import TRIP_SCHEMA, conform_layout
 from tripcast.sources.weather import flatten_weather, weather_file_keys
 
+# A valid trip made up for the tests; each case changes one field at a time.
 BASE = dict(
     vendorid=1, tpep_pickup_datetime=dt.datetime(2024, 3, 10, 10, 0, 0),
     tpep_dropoff_datetime=dt.datetime(2024, 3, 10, 10, 10, 0), passenger_count=1.0, trip_distance=2.0,
