@@ -38,15 +38,6 @@ def _month(label: str) -> dt.date:
     return dt.date(int(y), int(m), 1)
 
 
-def _months(first: str, last: str) -> list[dt.date]:
-    a, b = _month(first), _month(last)
-    out = []
-    while a <= b:
-        out.append(a)
-        a = dt.date(a.year + (a.month == 12), a.month % 12 + 1, 1)
-    return out
-
-
 # ================================================================ bronze and conforming
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
