@@ -249,3 +249,18 @@ def test_latest_delivery_wins(spark):
             hourly = hourly.withColumn(c, F.lit(None).cast("double"))
     out = WO.latest_per_key(hourly, ["doc_start", "file_name"]).collect()
     assert len(out) == 1 and out[0]["temperature"] == 2.0
+
+
+def test_salted_history_join_equals_broadcast_join(spark):
+    from tests.compare import rows_of
+    from tripcast.operators.features import join_route_history
+    # Made-up trips on one hot route and one quiet route.
+    pickups = [dt.datetime(2024, 1, 15)] * 30 + [dt.datetime(2024, 2, 10)] * 5
+    silver = _history_input(spark, pickups).unionByName(
+        _history_input(spark, [dt.datetime(2024, 2, 3)], zone=("C", "D")))
+    hist = history.route_history(silver, history.snapshot_months(silver))
+    trips = silver.repartition(4)
+    broadcast = join_route_history(trips, hist)
+    salted = join_route_history(trips, hist, max_broadcast_rows=0, salt_buckets=4)
+    assert salted.count() == silver.count()
+    assert rows_of(salted.select(*broadcast.columns).collect()) == rows_of(broadcast.collect())

@@ -4,8 +4,8 @@ Every trip keeps exactly one row: the calendar and the weather are unique on the
 keys (weather is made unique before it gets here) and route history is unique per
 (snapshot, route). Calendar and weather are small, bounded dimensions (days, and hours
 times boroughs) and are broadcast behind a size check. Route history is bounded by
-zones squared times months; it is joined by a shuffle join when it is too large to
-broadcast, and adaptive execution splits the busiest route's partition if it is skewed.
+zones squared times months; when it is too large to broadcast it is joined by a salted
+shuffle join, so the busiest route's trips spread over several tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tripcast.functions import trips as TF
 from tripcast.functions.timefeatures import EVENING_RUSH, MORNING_RUSH, cyclical, in_hours
 from tripcast.operators.calendar import TRIP_CALENDAR_COLUMNS
 from tripcast.operators.history import ROUTE_KEYS, history_columns
-from tripcast.operators.joins import maybe_broadcast
+from tripcast.operators.joins import fits_broadcast, maybe_broadcast
 from tripcast.sources.trips import MONEY_COLUMNS
 from tripcast.sources.weather import normalise_borough
 
@@ -39,10 +39,14 @@ NUMERIC_FEATURES = [
 # Categorical model inputs, encoded before assembly.
 CATEGORICAL_FEATURES = ["vendor_name", "rate_code_type", "payment_type_str", "pu_borough", "do_borough"]
 TRACE_COLUMNS = ["pickup_date", "pu_zone", "do_zone"]
-# Weather rows are hours times boroughs; calendar rows are days.
-MAX_WEATHER_ROWS = 5_000_000
-MAX_CALENDAR_ROWS = 1_000_000
-MAX_HISTORY_BROADCAST_ROWS = 500_000
+# Broadcast bounds, in rows, keeping each broadcast side to roughly 100 MB or less.
+# Weather rows are hours times boroughs (ten columns); calendar rows are days; route
+# history rows (about 250 bytes each) are routes times snapshot months.
+MAX_WEATHER_ROWS = 1_000_000
+MAX_CALENDAR_ROWS = 100_000
+MAX_HISTORY_BROADCAST_ROWS = 300_000
+# Buckets that spread one route's trips when route history is joined by a shuffle.
+HISTORY_SALT_BUCKETS = 16
 
 
 def time_of_day(trips: DataFrame) -> DataFrame:
@@ -125,22 +129,34 @@ def join_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     return trips.join(w, cond, "left").drop("_wd", "_wh", "_wb")
 
 
-def join_route_history(trips: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach the history of the trip's own pickup month; never an older snapshot."""
+def join_route_history(trips: DataFrame, history: DataFrame,
+                       max_broadcast_rows: int = MAX_HISTORY_BROADCAST_ROWS,
+                       salt_buckets: int = HISTORY_SALT_BUCKETS) -> DataFrame:
+    """Attach the history of the trip's own pickup month; never an older snapshot.
+
+    Route history is at most zones squared per month. When its size check allows, it is
+    broadcast. Otherwise the join is salted: each trip takes one of ``salt_buckets``
+    buckets and every history row is copied to all of them, so the busiest route's trips
+    are spread over that many tasks instead of landing in one.
+    """
     h = history.select(
         F.col("snapshot_month").alias("_snap"),
         F.col("pu_zone").alias("_pz"), F.col("do_zone").alias("_dz"),
         *history_columns(),
     )
-    # At most zones squared per month; the size check decides between a broadcast and
-    # a shuffle join (with adaptive skew splitting for the busiest route).
-    h = maybe_broadcast(h, MAX_HISTORY_BROADCAST_ROWS)
+    keys = [F.trunc(trips["tpep_pickup_datetime"], "month"), trips["pu_zone"], trips["do_zone"]]
+    if fits_broadcast(h, max_broadcast_rows):
+        h = F.broadcast(h)
+        cond = (keys[0] == h["_snap"]) & (keys[1] == h["_pz"]) & (keys[2] == h["_dz"])
+        return trips.join(h, cond, "left").drop("_snap", "_pz", "_dz")
+    salted = trips.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
+    copies = h.withColumn("_hsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     cond = (
-        (F.trunc(trips["tpep_pickup_datetime"], "month") == h["_snap"])
-        & (trips["pu_zone"] == h["_pz"])
-        & (trips["do_zone"] == h["_dz"])
+        (F.trunc(salted["tpep_pickup_datetime"], "month") == copies["_snap"])
+        & (salted["pu_zone"] == copies["_pz"]) & (salted["do_zone"] == copies["_dz"])
+        & (salted["_salt"] == copies["_hsalt"])
     )
-    return trips.join(h, cond, "left").drop("_snap", "_pz", "_dz")
+    return salted.join(copies, cond, "left").drop("_snap", "_pz", "_dz", "_salt", "_hsalt")
 
 
 def trip_features(silver: DataFrame, trip_calendar: DataFrame, weather: DataFrame,
