@@ -604,36 +604,33 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
         "test_month", "train_start", "train_end", "run_name", "n_train", "n_test", "mae", "rmse", "r2")
 
 
-def incremental_refresh(spark: SparkSession, folder: str, month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
-    """Add one monthly file to stored layers and train one model for that month.
+def build_layers_without(spark: SparkSession, folder: str, layers: Layers, file_name: str) -> None:
+    """Store silver, history and features as they stood before ``file_name`` arrived."""
+    trusted = S.landed_trips(spark, folder, "trusted")
+    silver_path, hist_path = layers.path("silver"), layers.path("history")
+    B.write_by_pickup_month(
+        B.warehouse_silver(trusted.filter(F.col("source_file") != file_name), layers.zones()), silver_path)
+    B.write_history(B.build_history(spark.read.parquet(silver_path)), hist_path)
+    B.write_features(B.feature_table(spark.read.parquet(silver_path), layers.calendar(), layers.weather(),
+                                     spark.read.parquet(hist_path)), layers.path("features"))
+
+
+def add_month_file(spark: SparkSession, folder: str, layers: Layers, file_name: str) -> bool:
+    """Bring stored silver, history and features up to date after ``file_name`` lands.
 
-    The stored layers first hold every file but ``month``'s. Adding it rewrites only the
-    silver pickup-month partitions its rows fall in, the route-history snapshots those
-    months can affect (up to twelve months later) and the trip-feature partitions of the
-    same months; then one model is trained with ``month`` as its test month.
+    Rewrites only the silver pickup-month partitions the file's rows fall in, the route
+    history snapshots those months can affect (up to twelve months later) and the feature
+    partitions of the same months. Returns False when the file adds no valid trip.
     """
-    from tripcast.plans import training
-    layers = Layers(spark, folder, "incremental")
-    file_name = f"yellow_tripdata_{month:%Y-%m}.parquet"
     trusted = S.landed_trips(spark, folder, "trusted")
-    zones_ = B.zone_lookup(spark, folder)
+    zones_ = layers.zones()
     silver_path, hist_path, feat_path = layers.path("silver"), layers.path("history"), layers.path("features")
-
-    # Layers as they stood before the month arrived.
-    B.write_by_pickup_month(B.warehouse_silver(trusted.filter(F.col("source_file") != file_name), zones_),
-                            silver_path)
-    B.write_history(B.build_history(spark.read.parquet(silver_path)), hist_path)
-    weather_table, trip_cal = layers.weather(), layers.calendar()
-    B.write_features(B.feature_table(spark.read.parquet(silver_path), trip_cal, weather_table,
-                                     spark.read.parquet(hist_path)), feat_path)
-
-    # The new file: which pickup months does it touch?
     arriving = B.warehouse_silver(trusted.filter(F.col("source_file") == file_name), zones_)
     touched = arriving.select(F.trunc("tpep_pickup_datetime", "month").alias(B.PICKUP_MONTH)).distinct()
     first_touched = touched.agg(F.min(B.PICKUP_MONTH)).first()[0]
     if first_touched is None:
-        return spark.createDataFrame([], "test_month string, n_train bigint, n_test bigint, mae double, "
-                                         "rmse double, r2 double")
+        return False
+    # A handful of months: bounded by the months one file's pickups can fall in.
     rebuilt = B.warehouse_silver(trusted, zones_).withColumn(
         B.PICKUP_MONTH, F.trunc("tpep_pickup_datetime", "month")
     ).join(F.broadcast(touched), B.PICKUP_MONTH, "left_semi")
@@ -643,11 +640,27 @@ def incremental_refresh(spark: SparkSession, folder: str, month: dt.date = dt.da
     first, last = B.refresh_history(silver, hist_path, first_touched)
     feats = B.feature_table(
         silver.filter(F.col(B.PICKUP_MONTH).between(F.lit(first), F.lit(last))).drop(B.PICKUP_MONTH),
-        trip_cal, weather_table, spark.read.parquet(hist_path))
+        layers.calendar(), layers.weather(), spark.read.parquet(hist_path))
     TB.overwrite_partitions(feats.withColumn(B.PICKUP_MONTH, F.trunc("tpep_pickup_datetime", "month")),
                             feat_path, [B.PICKUP_MONTH])
+    return True
+
+
+def incremental_refresh(spark: SparkSession, folder: str, month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Add one monthly file to stored layers and train one model for that month.
 
-    rows = FE.complete_cases(spark.read.parquet(feat_path))
+    The stored layers first hold every file but ``month``'s; adding it rewrites only the
+    partitions it affects (see ``add_month_file``), then one model is trained with
+    ``month`` as its test month.
+    """
+    from tripcast.plans import training
+    layers = Layers(spark, folder, "incremental")
+    file_name = f"yellow_tripdata_{month:%Y-%m}.parquet"
+    build_layers_without(spark, folder, layers, file_name)
+    if not add_month_file(spark, folder, layers, file_name):
+        return spark.createDataFrame([], "test_month string, n_train bigint, n_test bigint, mae double, "
+                                         "rmse double, r2 double")
+    rows = FE.complete_cases(spark.read.parquet(layers.path("features")))
     fold = training.Fold(month, 3, {}, f"{training.RUN_PREFIX}_{month:%Y-%m}")
     res = training.walk_forward(spark, rows, layers.path("backtest"), [fold], parallelism=1)
     return res.metrics.select("test_month", "n_train", "n_test", "mae", "rmse", "r2")
