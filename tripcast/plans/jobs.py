@@ -279,9 +279,11 @@ def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = new_run_folder(spark, "weather-store") + "/weather"
     docs = B.weather_docs(spark, folder)
+    batch = B.weather_features(docs)
+    if batch.limit(1).count() == 0:
+        return batch  # empty input writes nothing
     for _ in range(2):
-        batch = B.weather_features(docs)
-        TB.upsert_keep_last(spark, batch, store, WO.WEATHER_KEY)
+        TB.upsert_keep_last(spark, B.weather_features(docs), store, WO.WEATHER_KEY)
     return spark.read.parquet(store).select(*WO.HOURLY_COLUMNS)
 
 
