@@ -210,6 +210,7 @@ WEATHER_SCHEMA = ("file_name string, hourly struct<time: array<string>, temperat
 
 
 def test_weather_documents_odd_shapes(spark):
+    # Weather documents made up for the test: a short list, a missing list, null and empty.
     t2 = ["2024-01-01T00:00", "2024-01-01T01:00"]
     docs = spark.createDataFrame([
         ("staten_island.json", (t2, [1.0, 2.0], [0.0], [0.0, 0.0], [1.0, 1.0], None)),
