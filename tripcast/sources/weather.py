@@ -72,17 +72,20 @@ def flatten_weather(docs: DataFrame) -> DataFrame:
     optimizer may evaluate it once per exploded row.
     """
     zipped = F.arrays_zip(_list(docs, "time", "string"), *[_list(docs, m, "double") for m in MEASURES])
-    rows = docs.select(
+    # Per-document values are computed before the explode, once per document.
+    per_doc = docs.select(
         "file_name",
-        F.try_element_at(F.col("hourly.time"), F.lit(1)).alias("_doc_start_text"),
-        F.explode(zipped).alias("_h"),
+        borough_from_file(F.col("file_name")).alias("borough"),
+        parse_hour(F.try_element_at(F.col("hourly.time"), F.lit(1))).alias("doc_start"),
+        zipped.alias("_hours"),
     )
+    rows = per_doc.select("file_name", "borough", "doc_start", F.explode("_hours").alias("_h"))
     return rows.select(
         "file_name",
-        borough_from_file(F.col("file_name")).alias("borough"),
+        "borough",
         parse_hour(F.col("_h.time")).alias("time"),
         *[F.col(f"_h.{m}").alias(m) for m in MEASURES],
-        parse_hour(F.col("_doc_start_text")).alias("doc_start"),
+        "doc_start",
     ).filter(F.col("time").isNotNull())
 
 
