@@ -265,3 +265,18 @@ def test_salted_history_join_equals_broadcast_join(spark):
     salted = join_route_history(trips, hist, max_broadcast_rows=0, salt_buckets=4)
     assert salted.count() == silver.count()
     assert rows_of(salted.select(*broadcast.columns).collect()) == rows_of(broadcast.collect())
+
+
+def test_sample_exact_when_one_row_is_repeated_many_times(spark):
+    # Made-up rows: route 1 is 300 copies of one trip plus 9 others; route 2 has 20 trips.
+    base = _lean_rows(spark, {1: 10, 2: 20})
+    copies = base.filter((F.col("pulocationid") == 1) & (F.col("fare_amount") == 0.0)).limit(1)
+    for _ in range(9):
+        copies = copies.unionByName(copies)
+    lean = base.unionByName(copies.limit(298))
+    counts = {r["pulocationid"]: r["count"] for r in lean.groupBy("pulocationid").count().collect()}
+    quotas = {r["pulocationid"]: min(r["trip_count"], r["quota"]) for r in
+              sampling.sample_quotas(sampling.route_counts(lean), 30, 1.0).collect()}
+    out = sampling.stratified_sample(lean, n_rows=30, power=1.0)
+    got = {r["pulocationid"]: r["count"] for r in out.groupBy("pulocationid").count().collect()}
+    assert counts[1] > 300 and got == quotas
