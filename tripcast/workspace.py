@@ -25,3 +25,20 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of the job called ``name``."""
     return f"{shared_root(spark)}/tripcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A fresh run folder that is removed when the application ends, or sooner by ``remove_folder``."""
+    folder = new_run_folder(spark, name)
+    _file_system(spark, folder).deleteOnExit(spark._jvm.org.apache.hadoop.fs.Path(folder))
+    return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_run_folder`` or ``temporary_folder`` made in this run."""
+    _file_system(spark, folder).delete(spark._jvm.org.apache.hadoop.fs.Path(folder), True)
+
+
+def _file_system(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())
