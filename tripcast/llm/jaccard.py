@@ -204,6 +204,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those linked to a document with a smaller id, directly or not.
+
+    All columns stay. Rows without an id stay, and rows that repeat an id go or stay together.
+    """
+    groups = similar_groups(docs)
+    gone = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("linked_id")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["linked_id"], "left_anti")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents connected by a shingle similarity of at least 0.8."""
     return similar_groups(read_documents(spark, folder))

@@ -161,6 +161,16 @@ def without_repeated_passages(docs: DataFrame, keep_rows: bool = False) -> DataF
     return blocks.work(rewrite, schema, anchors, windows)
 
 
+def with_distinct_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns, their texts reduced to the words that stay.
+
+    Kept words are joined by single spaces. A text that earlier documents have in full becomes
+    empty.
+    """
+    kept = without_repeated_passages(docs, keep_rows=True)
+    return kept.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document earlier ones already have, and a digest of what is left."""
     return without_repeated_passages(read_documents(spark, folder)).select(
