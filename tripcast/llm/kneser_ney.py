@@ -131,7 +131,9 @@ def classify(docs: DataFrame, labels: DataFrame) -> tuple[Column, DataFrame, Dat
     """
     good = labels.filter("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    score = perplexity(docs.sparkSession, train(texts.join(good, F.col("doc_id") == F.col("good_id"), "left_semi")))
+    # Labels grow with the corpus, so texts always meet them by a shuffle, whatever their size today.
+    chosen = texts.join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left_semi")
+    score = perplexity(docs.sparkSession, train(chosen))
     scores = stored(texts.select("doc_id", "lang", score.alias("perplexity")), "perplexities")
     trusted = scores.join(good, F.col("doc_id") == F.col("good_id"), "left_semi")
     low, high = (F.percentile_approx("perplexity", q, 100_000) for q in RANGE)
