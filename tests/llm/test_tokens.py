@@ -83,7 +83,7 @@ def test_packed_ids_give_the_texts_back(documents, tokenizers, words):
 
 def test_licenses(documents):
     texts = {1: "Licensed under the Apache License, Version 2.0", 2: "the MIT-\nLicense; MIT license", 3: None, 4: "permit license",
-             5: "SPDX-License-Identifier: BSD-3-Clause", 6: "GNU General Public License, version 3. MIT license",
+             5: "SPDX-License-Identifier: BSD-3-Clause", 6: "Licensed under the GNU General Public License, version 3. MIT license",
              7: "released under CC BY-NC 4.0"}
     got = {r.doc_id: r for r in scan_licenses(documents(texts.items())).collect()}
     assert (got[1].base_labels, got[1].labels, got[1].n_words, got[1].first_word) == ("apache", "apache,apache-2.0", 8, 3)
