@@ -41,18 +41,31 @@ def _common_rules() -> list[Column]:
     ]
 
 
+def named_warehouse_rules(span: tuple[dt.date, dt.date] = WAREHOUSE_SPAN) -> dict[str, Column]:
+    """The warehouse rules, each under the name of the column it tests."""
+    start, end = (F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz") for day in span)
+    return {
+        "passenger_count": _c("passenger_count") < 7,
+        "trip_distance": (_c("trip_distance") > 0) & (_c("trip_distance") < 100),
+        "ratecodeid": _c("ratecodeid").between(1, 6),
+        "fare_amount": (_c("fare_amount") > 0) & (_c("fare_amount") < 200),
+        "payment_type": _c("payment_type").between(1, 4),
+        "tip_amount": (_c("tip_amount") >= 0) & (_c("tip_amount") < 500),
+        "extra": _c("extra") >= 0,
+        "mta_tax": _c("mta_tax").isin(0.0, 0.5),
+        "tolls_amount": (_c("tolls_amount") >= 0) & (_c("tolls_amount") < 50),
+        "improvement_surcharge": _c("improvement_surcharge").isin(0.0, 1.0),
+        "total_amount": _c("total_amount").between(0, 200),
+        "congestion_surcharge": _c("congestion_surcharge") >= 0,
+        "airport_fee": _c("airport_fee") >= 0,
+        "tpep_pickup_datetime": (_c("tpep_pickup_datetime") >= start) & (_c("tpep_pickup_datetime") < end),
+        # A valid duration also means that the drop-off comes after the pickup.
+        "trip_duration_seconds": _c("trip_duration_seconds").between(MIN_DURATION_S, MAX_DURATION_S),
+    }
+
+
 def warehouse_rules(span: tuple[dt.date, dt.date] = WAREHOUSE_SPAN) -> list[Column]:
-    start, end = span
-    return _common_rules() + [
-        (_c("trip_distance") > 0) & (_c("trip_distance") < 100),
-        _c("ratecodeid").between(1, 6),
-        (_c("fare_amount") > 0) & (_c("fare_amount") < 200),
-        (_c("tip_amount") >= 0) & (_c("tip_amount") < 500),
-        (_c("tolls_amount") >= 0) & (_c("tolls_amount") < 50),
-        _c("total_amount").between(0, 200),
-        _c("tpep_pickup_datetime") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"),
-        _c("tpep_pickup_datetime") < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"),
-    ]
+    return list(named_warehouse_rules(span).values())
 
 
 def lean_rules() -> list[Column]:
@@ -90,3 +103,21 @@ def with_speed_flag(trips: DataFrame) -> DataFrame:
     return trips.withColumn(
         "is_speed_suspicious", speed_flag(F.col("trip_distance"), F.col("trip_duration_seconds"))
     )
+
+
+def with_failed_rules(trusted_trips: DataFrame, span: tuple[dt.date, dt.date] = WAREHOUSE_SPAN) -> DataFrame:
+    """Every trip with ``failed_rules``, the names of the warehouse rules it fails; valid trips have none."""
+    failed = [F.when(F.coalesce(rule, F.lit(False)), F.lit(None)).otherwise(F.lit(name))
+              for name, rule in named_warehouse_rules(span).items()]
+    return with_duration(trusted_trips).withColumn("failed_rules", F.array_compact(F.array(*failed)))
+
+
+def rejection_counts(judged: DataFrame) -> DataFrame:
+    """Per delivered file and rule: all trips, those failing the rule, and those failing no other."""
+    names = list(named_warehouse_rules())
+    fails = lambda name: F.array_contains("failed_rules", name)
+    counts = [F.struct(F.lit(name).alias("rule"), F.count_if(fails(name)).alias("n_failed"),
+                       F.count_if(fails(name) & (F.size("failed_rules") == 1)).alias("n_failed_only")) for name in names]
+    per_file = judged.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_trips"), F.array(*counts).alias("rules"))
+    return per_file.select("source_file", "n_trips", F.inline("rules")) \
+        .select("source_file", "rule", "n_trips", "n_failed", "n_failed_only")

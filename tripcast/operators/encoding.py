@@ -7,8 +7,6 @@ values per column is tiny, so the code tables are broadcast.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +17,8 @@ UNSEEN_ORDINAL = -1
 
 def _long_values(rows: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) for every row and categorical column."""
-    return reduce(
-        lambda a, b: a.unionByName(b),
-        (rows.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns),
-    )
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    return rows.select(F.inline(F.array(*pairs)))
 
 
 def ordinal_codes(train: DataFrame, columns: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -61,16 +57,17 @@ def encode(rows: DataFrame, codes: DataFrame, columns: list[str] = CATEGORICAL_F
            suffix: str = "_idx", unseen: str = "count") -> DataFrame:
     """Add ``<column><suffix>`` codes to ``rows``; unseen values follow ``unseen``.
 
-    The code table covers every value present in ``rows`` (nulls as their own entry) and
-    holds a handful of labels per column, so each lookup is a broadcast equi-join on a
-    null-safe equality.
+    ``codes`` is best stored, as it is read once per column. It holds a handful of labels per
+    column, so each lookup is a broadcast join, and ``rows`` is read only once.
     """
-    table = code_table(codes, rows, unseen, columns)
+    known = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}
     out = rows
     for c in columns:
-        t = F.broadcast(table.filter(F.col("column_name") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")))
-        out = out.join(t, out[c].cast("string").eqNullSafe(t[f"_v_{c}"]), "left").drop(f"_v_{c}")
+        fallback = known.get(c, 0) if unseen == "count" else UNSEEN_ORDINAL
+        t = F.broadcast(codes.filter(F.col("column_name") == c).select(
+            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")))
+        out = out.join(t, out[c].cast("string") == t[f"_v_{c}"], "left") \
+            .withColumn(f"{c}{suffix}", F.coalesce(f"_c_{c}", F.lit(fallback)).cast("int")).drop(f"_v_{c}", f"_c_{c}")
     return out
 
 

@@ -10,7 +10,7 @@ shuffle join, so the busiest route's trips spread over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions import codes
@@ -22,6 +22,7 @@ from tripcast.operators.joins import fits_broadcast, maybe_broadcast
 from tripcast.sources.trips import MONEY_COLUMNS
 from tripcast.sources.weather import normalise_borough
 
+PICKUP_MONTH = "pickup_month"  # the partition column of stored trips and features
 LABEL = "trip_duration_minutes"
 WEATHER_MEASURES = ["temperature", "precipitation", "snow", "windspeed", "cloudcover"]
 WEATHER_FEATURE_COLUMNS = ["weather_condition", "is_bad_weather"] + WEATHER_MEASURES
@@ -176,17 +177,22 @@ def complete_cases(features: DataFrame) -> DataFrame:
 
 def month_window(rows: DataFrame, first_month, months: int, date_col: str = "pickup_date") -> DataFrame:
     """Rows whose date lies in ``months`` months starting at ``first_month``."""
-    start = F.lit(first_month).cast("date")
-    return rows.filter((F.col(date_col) >= start) & (F.col(date_col) < F.add_months(start, months)))
+    start = (first_month if isinstance(first_month, Column) else F.lit(first_month)).cast("date")
+    end = F.add_months(start, months)
+    return in_months(rows, start, end).filter((F.col(date_col) >= start) & (F.col(date_col) < end))
+
+
+def in_months(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Read only the month partitions in [start, end) of a table stored by pickup month."""
+    if PICKUP_MONTH not in rows.columns:
+        return rows
+    return rows.filter((F.col(PICKUP_MONTH) >= F.trunc(start, "month")) & (F.col(PICKUP_MONTH) < end))
 
 
 def rolling_split(rows: DataFrame, test_month, train_months: int = 3) -> tuple[DataFrame, DataFrame]:
     """Train on the ``train_months`` months before ``test_month``; test on that month."""
     start = F.add_months(F.lit(test_month).cast("date"), -train_months)
-    d = F.col("pickup_date")
-    train = rows.filter((d >= start) & (d < F.lit(test_month).cast("date")))
-    test = month_window(rows, test_month, 1)
-    return train, test
+    return month_window(rows, start, train_months), month_window(rows, test_month, 1)
 
 
 __all__ = [

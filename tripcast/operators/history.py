@@ -146,4 +146,6 @@ def trips_for_snapshots(silver: DataFrame, first: dt.date, last: dt.date,
     lo = dt.datetime(total // 12, total % 12 + 1, 1)
     hi = dt.datetime.combine(last, dt.time())
     pickup = F.col("tpep_pickup_datetime")
+    if "pickup_month" in silver.columns:  # then only the months in question are read
+        silver = silver.filter((F.col("pickup_month") >= F.lit(lo.date())) & (F.col("pickup_month") < F.lit(hi.date())))
     return silver.filter((pickup >= F.lit(lo).cast("timestamp_ntz")) & (pickup < F.lit(hi).cast("timestamp_ntz")))

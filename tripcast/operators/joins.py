@@ -12,10 +12,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap for a dimension
-    that turns out to be large.
+    A plain count runs in parallel and brings one number per task together.
     """
-    return dim.limit(max_rows + 1).count() <= max_rows
+    return dim.count() <= max_rows
 
 
 def maybe_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

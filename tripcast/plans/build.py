@@ -98,14 +98,14 @@ def write_history(hist: DataFrame, path: str, refresh: bool = False) -> None:
         save_table(hist, path, mode="replace", partition_by=["snapshot_month"])
 
 
-def refresh_history(silver: DataFrame, path: str, month: dt.date,
+def refresh_history(silver: DataFrame, path: str, month: dt.date, last_month: dt.date | None = None,
                     end: dt.date = history.HISTORY_END) -> tuple[dt.date, dt.date]:
-    """Recompute only the snapshots a change to ``month`` affects and replace them.
+    """Recompute only the snapshots that changes to ``month`` through ``last_month`` affect, and replace them.
 
     Reads just the trips those snapshots can see (partition-pruned on pickup month).
     Returns the (first, last) snapshot months of the refreshed range.
     """
-    first, last = history.affected_snapshots(month)
+    first, last = month.replace(day=1), history.affected_snapshots(last_month or month)[1]
     last = min(last, dt.date(end.year, end.month, 1))
     visible = history.trips_for_snapshots(silver, first, last)
     snaps = history.snapshot_months(silver, history.HISTORY_START, end).filter(

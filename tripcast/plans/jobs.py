@@ -88,6 +88,15 @@ def clean_trips_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_warehouse(S.landed_trips(spark, folder, "trusted"))
 
 
+def rejected_trips(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Write the trips that the warehouse rules reject, with their reasons, to ``quarantine``
+    and count the rejections per delivered file and rule."""
+    quarantine = quarantine or new_run_folder(spark, "quarantine") + "/rejected_trips"
+    judged = cleaning.with_failed_rules(S.landed_trips(spark, folder, "trusted"))
+    TB.save_table(judged.filter(F.size("failed_rules") > 0), quarantine, mode="replace")
+    return cleaning.rejection_counts(judged)
+
+
 def speed_flag(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.with_speed_flag(clean_trips_warehouse(spark, folder))
 
@@ -105,19 +114,24 @@ def enrich_zones(spark: SparkSession, folder: str) -> DataFrame:
 def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse silver table, written by pickup month and published as
     ``silver_trips``."""
-    layers = Layers(spark, folder, "silver")
+    layers = Layers(spark, folder, "silver", keep=True)
     layers.silver()
     return TB.publish(spark, "silver_trips", layers.path("silver")).select(*B.SILVER_COLUMNS)
 
 
 # ================================================================ route history
 
+def _valid_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The silver trips straight from the landed files, for jobs that read a few columns once."""
+    return B.warehouse_silver(S.landed_trips(spark, folder, "trusted"), B.zone_lookup(spark, folder))
+
+
 def snapshot_months(spark: SparkSession, folder: str) -> DataFrame:
-    return history.snapshot_months(Layers(spark, folder, "snapshots").silver())
+    return history.snapshot_months(_valid_trips(spark, folder))
 
 
 def lookback_range_join(spark: SparkSession, folder: str) -> DataFrame:
-    silver = Layers(spark, folder, "lookback").silver()
+    silver = _valid_trips(spark, folder)
     return history.lookback_pairs(silver, history.snapshot_months(silver))
 
 
@@ -144,7 +158,7 @@ def route_history_refresh(spark: SparkSession, folder: str, month: dt.date = REF
 # ================================================================ lean sample
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling.route_counts(Layers(spark, folder, "route-counts").lean())
+    return sampling.route_counts(cleaning.clean_lean(S.landed_trips(spark, folder, "trusted")))
 
 
 def sample_quotas(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,19 +181,19 @@ def route_history_lean(spark: SparkSession, folder: str) -> DataFrame:
 # ================================================================ per-trip features
 
 def time_of_day(spark: SparkSession, folder: str) -> DataFrame:
-    return FE.time_of_day(Layers(spark, folder, "time-of-day").silver()).select(
+    return FE.time_of_day(_valid_trips(spark, folder)).select(
         *TRACE, "pickup_date", "pickup_hour", "is_rush_hour_morning", "is_rush_hour_evening",
         "sin_hour", "cos_hour")
 
 
 def trip_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return FE.trip_flags(Layers(spark, folder, "trip-flags").silver()).select(
+    return FE.trip_flags(_valid_trips(spark, folder)).select(
         *TRACE, "pu_zone", "do_zone", "is_store_and_fwd", "is_same_borough", "is_same_zone",
         "is_airport_pu_trip", "is_airport_do_trip")
 
 
 def trip_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return FE.trip_ratios(Layers(spark, folder, "trip-ratios").silver()).select(
+    return FE.trip_ratios(_valid_trips(spark, folder)).select(
         *TRACE, "trip_duration_minutes", "tip_pct", "speed")
 
 
@@ -203,14 +217,14 @@ def decode_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_weather(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder, "join-weather")
-    t = FE.time_of_day(layers.silver())
+    t = FE.time_of_day(_valid_trips(spark, folder))
     return FE.join_weather(t, layers.weather()).select(
         *TRACE, "pu_borough", *FE.WEATHER_FEATURE_COLUMNS)
 
 
 def join_calendar(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder, "join-calendar")
-    t = FE.time_of_day(layers.silver())
+    t = FE.time_of_day(_valid_trips(spark, folder))
     return FE.join_calendar(t, layers.calendar()).select(*TRACE, *cal.TRIP_CALENDAR_COLUMNS)
 
 
@@ -266,7 +280,7 @@ def weather_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_features(spark: SparkSession, folder: str) -> DataFrame:
     """The unique hourly weather table, published as ``weather_features``."""
-    layers = Layers(spark, folder, "weather")
+    layers = Layers(spark, folder, "weather", keep=True)
     layers.weather()
     return TB.publish(spark, "weather_features", layers.path("weather"))
 
@@ -330,9 +344,15 @@ def rolling_split(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONTH
         test.select(F.lit("test").alias("split"), *cols))
 
 
+def _trip_columns(features: DataFrame) -> list[str]:
+    """The feature columns that come from the trip itself; they determine all others."""
+    attached = {*history.history_columns(), *FE.WEATHER_FEATURE_COLUMNS, *cal.TRIP_CALENDAR_COLUMNS}
+    return [c for c in features.columns if c not in attached]
+
+
 def trip_ids(spark: SparkSession, folder: str) -> DataFrame:
     feats = Layers(spark, folder, "trip-ids").features().drop(B.PICKUP_MONTH)
-    return with_trip_ids(feats).select("trip_id", "tpep_pickup_datetime", "pu_zone", "do_zone",
+    return with_trip_ids(feats, columns=_trip_columns(feats)).select("trip_id", "tpep_pickup_datetime", "pu_zone", "do_zone",
                                        "trip_duration_minutes")
 
 
@@ -353,7 +373,7 @@ def frequency_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONTH) -> DataFrame:
     train, test = FE.rolling_split(Layers(spark, folder, "assemble").complete(), month)
-    codes_ = encoding.frequency_codes(train)
+    codes_ = encoding.frequency_codes(train).checkpoint()
     return (encoding.assembled(train, codes_).select(F.lit("train").alias("split"), "features", "label")
             .unionByName(encoding.assembled(test, codes_).select(F.lit("test").alias("split"), "features", "label")))
 
@@ -420,7 +440,7 @@ def _split_fold(month: dt.date = SPLIT_MONTH) -> "training.Fold":
 def train_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit one model on the three months before 2024-06, save it, report test accuracy."""
     from tripcast.plans import training
-    layers = Layers(spark, folder, "train-model")
+    layers = Layers(spark, folder, "train-model", keep=True)
     res = training.walk_forward(spark, layers.complete(), layers.path("models"), [_split_fold()], parallelism=1)
     return res.metrics.select("test_month", "n_train", "n_test", "mae", "rmse", "r2")
 
@@ -431,7 +451,7 @@ def _fitted_with_ids(spark: SparkSession, folder: str, name: str):
     layers = Layers(spark, folder, name)
     feats = layers.features().drop(B.PICKUP_MONTH)
     ids_path = layers.path("features_with_ids")
-    TB.save_table(with_trip_ids(feats), ids_path, mode="replace")
+    TB.save_table(with_trip_ids(feats, columns=_trip_columns(feats)), ids_path, mode="replace")
     rows = FE.complete_cases(spark.read.parquet(ids_path))
     fold = _split_fold()
     train, test = fold.windows(rows)
@@ -465,7 +485,7 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     before = model.transform(spark.read.parquet(test_path)).select(
         "trip_id", F.col("prediction").cast("double").alias("prediction_before"))
     other = spark.newSession()
-    reloaded = PipelineModel.load(model_path)
+    reloaded = PipelineModel.read().session(other).load(model_path)
     after_path = layers.path("scored_after_reload")
     reloaded.transform(other.read.parquet(test_path)).select(
         "trip_id", F.col("prediction").cast("double").alias("prediction_after")
@@ -475,7 +495,7 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def _backtest(spark: SparkSession, folder: str, name: str):
     from tripcast.plans import training
-    layers = Layers(spark, folder, name)
+    layers = Layers(spark, folder, name, keep=True)
     folds = training.monthly_folds(_month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1]))
     return training.walk_forward(spark, layers.complete(), layers.path("backtest"), folds)
 
@@ -509,7 +529,7 @@ def prediction_log(spark: SparkSession, folder: str) -> DataFrame:
 def tune_on_validation_month(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONTH) -> DataFrame:
     """Compare six learner configurations on the month before ``month``, ranked by MAE."""
     from tripcast.plans import training
-    layers = Layers(spark, folder, "tune")
+    layers = Layers(spark, folder, "tune", keep=True)
     folds = [training.Fold(month, 3, cfg, name, validate=True) for name, cfg in training.TUNING_CONFIGS.items()]
     res = training.walk_forward(spark, layers.complete(), layers.path("tuning"), folds, parallelism=len(folds))
     board = res.metrics.select(F.col("run_name").alias("config"), "n_train",
@@ -520,7 +540,7 @@ def tune_on_validation_month(spark: SparkSession, folder: str, month: dt.date =
 def compare_train_windows(spark: SparkSession, folder: str, lengths=(3, 6, 9, 12)) -> DataFrame:
     """Backtest 2024 with training windows of 3, 6, 9 and 12 months."""
     from tripcast.plans import training
-    layers = Layers(spark, folder, "windows")
+    layers = Layers(spark, folder, "windows", keep=True)
     first, last = _month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1])
     folds = [f for w in lengths for f in training.monthly_folds(first, last, w, prefix=f"w{w:02d}")]
     res = training.walk_forward(spark, layers.complete(), layers.path("windows"), folds, parallelism=24)
@@ -534,7 +554,7 @@ def one_hot_encode(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONT
     from pyspark.ml.feature import OneHotEncoder
     from pyspark.ml.functions import vector_to_array
     train, test = FE.rolling_split(Layers(spark, folder, "one-hot").complete(), month)
-    codes_ = encoding.frequency_codes(train)
+    codes_ = encoding.frequency_codes(train).checkpoint()
     idx = [f"{c}_idx" for c in FE.CATEGORICAL_FEATURES]
     vec = [f"{c}_onehot" for c in FE.CATEGORICAL_FEATURES]
     enc_train = encoding.encode(train, codes_).withColumn("split", F.lit("train"))
@@ -560,7 +580,8 @@ def ingest_months(spark: SparkSession, folder: str, store: str, months: DataFram
     when any of the months is already stored.
     """
     trips = _file_rows(S.landed_trips(spark, folder, "trusted"), months)
-    sample = B.sample_months(B.lean_silver(trips, B.zone_lookup(spark, folder)))
+    # Stored once, as the check for months already there reads it too.
+    sample = B.sample_months(B.lean_silver(trips, B.zone_lookup(spark, folder))).checkpoint()
     return TB.append_new_months(spark, sample, store)
 
 
@@ -597,7 +618,7 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
     Returns the backtest's per-month accuracy.
     """
     from tripcast.plans import training
-    layers = Layers(spark, folder, "full-build")
+    layers = Layers(spark, folder, "full-build", keep=True)
     backfill_months(spark, folder, store=layers.path("silver_lean"), runs=1)
     TB.upsert_keep_last(spark, layers.weather(), layers.path("weather_store"), WO.WEATHER_KEY)
     folds = training.monthly_folds(_month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1]))
@@ -606,6 +627,34 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
         "test_month", "train_start", "train_end", "run_name", "n_train", "n_test", "mae", "rmse", "r2")
 
 
+def sampled_build(spark: SparkSession, folder: str, first: str, last: str, first_test: str, prefix: str) -> DataFrame:
+    """The whole path from monthly samples alone: ingest the trip files of ``first`` to ``last``,
+    build history and features from the sampled trips, and backtest the months from
+    ``first_test`` on. Returns the accuracy per test month."""
+    from tripcast.plans import training
+    store = new_run_folder(spark, "sampled-build") + "/silver_lean"
+    backfill_months(spark, folder, first, last, store, runs=1)
+    trips = cleaning.with_speed_flag(spark.read.parquet(store)).select(*B.SILVER_COLUMNS)
+    layers = Layers(spark, folder, "sampled-build", keep=True, silver=trips)
+    folds = training.monthly_folds(_month(first_test), _month(last), learner={"categories": "alphabetAsc"}, prefix=prefix)
+    res = training.walk_forward(spark, layers.complete(), layers.path("backtest"), folds)
+    if "train_start" not in res.metrics_log.columns:  # no month had training rows
+        return spark.createDataFrame([], "test_month string, train_start string, train_end string, run_name string, "
+                                         "n_train bigint, n_test bigint, mae double, rmse double, r2 double")
+    return res.metrics_log.join(res.metrics.select("run_name", "n_train", "n_test"), "run_name").select(
+        "test_month", "train_start", "train_end", "run_name", "n_train", "n_test", "mae", "rmse", "r2")
+
+
+def full_build_lean(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve monthly models for 2024 from the sampled trips of two years."""
+    return sampled_build(spark, folder, "2023-01", "2024-12", "2024-01", "prod_xgb")
+
+
+def month_range_build(spark: SparkSession, folder: str) -> DataFrame:
+    """A short run of the sampled path: four months and one model."""
+    return sampled_build(spark, folder, "2024-01", "2024-04", "2024-04", "test_xgb")
+
+
 def build_layers_without(spark: SparkSession, folder: str, layers: Layers, file_name: str) -> None:
     """Store silver, history and features as they stood before ``file_name`` arrived."""
     trusted = S.landed_trips(spark, folder, "trusted")
@@ -629,7 +678,7 @@ def add_month_file(spark: SparkSession, folder: str, layers: Layers, file_name:
     silver_path, hist_path, feat_path = layers.path("silver"), layers.path("history"), layers.path("features")
     arriving = B.warehouse_silver(trusted.filter(F.col("source_file") == file_name), zones_)
     touched = arriving.select(F.trunc("tpep_pickup_datetime", "month").alias(B.PICKUP_MONTH)).distinct()
-    first_touched = touched.agg(F.min(B.PICKUP_MONTH)).first()[0]
+    first_touched, last_touched = touched.agg(F.min(B.PICKUP_MONTH), F.max(B.PICKUP_MONTH)).first()
     if first_touched is None:
         return False
     # A handful of months: bounded by the months one file's pickups can fall in.
@@ -639,7 +688,7 @@ def add_month_file(spark: SparkSession, folder: str, layers: Layers, file_name:
     TB.overwrite_partitions(rebuilt.hint("rebalance", B.PICKUP_MONTH), silver_path, [B.PICKUP_MONTH])
 
     silver = spark.read.parquet(silver_path)
-    first, last = B.refresh_history(silver, hist_path, first_touched)
+    first, last = B.refresh_history(silver, hist_path, first_touched, last_touched)
     feats = B.feature_table(
         silver.filter(F.col(B.PICKUP_MONTH).between(F.lit(first), F.lit(last))).drop(B.PICKUP_MONTH),
         layers.calendar(), layers.weather(), spark.read.parquet(hist_path))
@@ -656,7 +705,7 @@ def incremental_refresh(spark: SparkSession, folder: str, month: dt.date = dt.da
     ``month`` as its test month.
     """
     from tripcast.plans import training
-    layers = Layers(spark, folder, "incremental")
+    layers = Layers(spark, folder, "incremental", keep=True)
     file_name = f"yellow_tripdata_{month:%Y-%m}.parquet"
     build_layers_without(spark, folder, layers, file_name)
     if not add_month_file(spark, folder, layers, file_name):

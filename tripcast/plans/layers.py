@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import features as FE
 from tripcast.plans import build as B
-from tripcast.workspace import new_run_folder
+from tripcast.workspace import new_run_folder, temporary_folder
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, folder: str, name: str = "run"):
+    def __init__(self, spark: SparkSession, folder: str, name: str = "run", keep: bool = False,
+                 silver: DataFrame | None = None):
+        """``keep`` leaves the run's folder in place when the application ends, for runs whose
+        tables, logs or models are results. ``silver`` gives trips to build on instead of all
+        valid ones."""
         self.spark = spark
         self.folder = folder
-        self.root = new_run_folder(spark, name)
-        self._done: dict[str, DataFrame] = {}
+        self.root = (new_run_folder if keep else temporary_folder)(spark, name)
+        self._done: dict[str, DataFrame] = {} if silver is None else {"silver": silver}
 
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"

@@ -22,6 +22,9 @@ from tripcast.plans import build as B
 from tripcast.sources import trips as S
 
 TRIP_FILE_GLOB = "yellow_tripdata_*.parquet"
+# By default the source forgets files a week older than the newest one: it would skip late files
+# and read again those that return.
+REMEMBER_FILES = "36500d"
 
 
 def landed_stream(spark: SparkSession, layouts: Iterable[tuple[str, T.StructType]],
@@ -30,6 +33,7 @@ def landed_stream(spark: SparkSession, layouts: Iterable[tuple[str, T.StructType
     streams = [
         S.conform_layout(
             spark.readStream.schema(schema).option("pathGlobFilter", TRIP_FILE_GLOB)
+            .option("maxFileAge", REMEMBER_FILES)
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder),
             "trusted",
         )
