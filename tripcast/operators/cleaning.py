@@ -4,8 +4,8 @@ Two rule sets exist. ``warehouse`` keeps all 2023-2024 trips inside mostly stric
 and requires a valid rate code; ``lean`` validates one monthly file at a time with
 inclusive ranges and keeps only pickups inside the file's own month. In both, a null in a
 tested column fails the row. Rules are plain predicates ANDed into one ``filter``, so they
-run in the Parquet scan's code-generated stage and every simple range reaches the reader
-as a pushed-down filter.
+run in the scan's code-generated stage. Ranges on integer and time columns reach the Parquet
+reader; double columns are first cleared of NaN.
 """
 
 from __future__ import annotations
