@@ -61,6 +61,24 @@ def test_adding_an_early_month_equals_a_full_build(spark, small_tables):
         assert rows_of(got.collect()) == rows_of(stored.collect()), layer
 
 
+def test_correcting_a_file_equals_a_full_build(spark, small_tables, tmp_path):
+    """December's file is delivered again with no trips, so its month disappears."""
+    name = "yellow_tripdata_2024-12.parquet"
+    layers = Layers(spark, small_tables, "corrected")
+    jobs.build_layers_without(spark, small_tables, layers, None)
+    for table in os.listdir(small_tables):
+        if table != "taxi_trips.parquet":
+            os.symlink(f"{small_tables}/{table}", tmp_path / table)
+    trips = spark.read.parquet(f"{small_tables}/taxi_trips.parquet")
+    trips.filter(trips.source_file != name).write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    assert jobs.add_month_file(spark, str(tmp_path), layers, name)
+    assert not jobs.add_month_file(spark, str(tmp_path), layers, name)
+    full = Layers(spark, str(tmp_path), "corrected-full")
+    for layer, stored in (("silver", full.silver()), ("history", full.history()), ("features", full.features())):
+        got = spark.read.parquet(layers.path(layer)).select(*stored.columns)
+        assert rows_of(got.collect()) == rows_of(stored.collect()), layer
+
+
 def test_training_windows_read_only_their_months(spark, small_tables):
     rows = Layers(spark, small_tables, "pruned").features()
     for part in FE.rolling_split(rows, dt.date(2024, 6, 1)):
@@ -99,6 +117,15 @@ def test_short_run_on_sampled_trips_trains_one_model(spark, small_tables):
     assert rows[0].n_train > 0 and rows[0].mae > 0
 
 
+def test_last_december_is_added_to_the_recent_months(spark, small_tables):
+    rows = {r.train_set: r for r in jobs.december_last_year(spark, small_tables).collect()}
+    complete = Layers(spark, small_tables, "december-test").complete()
+    december = complete.filter("trunc(pickup_date, 'month') = date'2023-12-01'").count()
+    assert set(rows) == {"recent", "recent_and_last_year"}
+    assert rows["recent_and_last_year"].n_train - rows["recent"].n_train == december
+    assert rows["recent"].n_test == rows["recent_and_last_year"].n_test > 0
+
+
 def test_assembled_features_have_fixed_order_and_codes(spark, small_tables):
     rows = jobs.assemble_features(spark, small_tables).collect()
     assert {r.split for r in rows} == {"train", "test"}

@@ -132,6 +132,20 @@ def lookback_pairs(silver: DataFrame, snapshots: DataFrame, max_lag: int = 12) -
     )
 
 
+def route_history_from_pairs(pairs: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """``route_history`` averaged over the pairs of ``lookback_pairs`` one by one.
+
+    Each trip is counted under up to twelve snapshots, so this costs many times what
+    ``route_history`` does; it serves to check and to time that one.
+    """
+    values = _measure_values(pairs)
+    inside = {h: F.col("lag_months") <= h for h in horizons}
+    counts = [F.count_if(near).alias(f"trip_count_{h}mo") for h, near in inside.items()]
+    means = [F.avg(F.when(near, value)).alias(f"avg_{m}_{h}mo")
+             for m, value in values.items() for h, near in inside.items()]
+    return pairs.groupBy("snapshot_month", *ROUTE_KEYS).agg(*counts, *means)
+
+
 def affected_snapshots(month: dt.date, max_lag: int = 12) -> tuple[dt.date, dt.date]:
     """Snapshots a change to ``month`` can alter: that month through ``max_lag`` later."""
     first = dt.date(month.year, month.month, 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import calendar as cal
 from tripcast.operators import cleaning, features, history, sampling, weather, zones
-from tripcast.plans.tables import overwrite_partitions, save_table
+from tripcast.plans.tables import clear_partitions, overwrite_partitions, save_table, stored_months
 from tripcast.sources import tables as T
 from tripcast.sources import trips as S
 from tripcast.sources.weather import flatten_weather
@@ -67,6 +67,12 @@ def write_by_pickup_month(df: DataFrame, path: str) -> None:
     save_table(out.hint("rebalance", PICKUP_MONTH), path, mode="replace", partition_by=[PICKUP_MONTH])
 
 
+def months_per_file(trusted_trips: DataFrame) -> DataFrame:
+    """The pickup months in which each delivered file has valid trips."""
+    return cleaning.clean_warehouse(trusted_trips).select(
+        "source_file", F.trunc("tpep_pickup_datetime", "month").alias(PICKUP_MONTH)).distinct()
+
+
 def read_trips_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
@@ -111,7 +117,12 @@ def refresh_history(silver: DataFrame, path: str, month: dt.date, last_month: dt
     snaps = history.snapshot_months(silver, history.HISTORY_START, end).filter(
         F.col("snapshot_month").between(F.lit(first), F.lit(last))
     )
-    write_history(history.route_history(visible, snaps), path, refresh=True)
+    refreshed = history.route_history(visible, snaps).checkpoint()
+    write_history(refreshed, path, refresh=True)
+    # Snapshots that lost their last trip; at most one per month of the range.
+    emptied = stored_months(refreshed.sparkSession, path).filter(F.col("snapshot_month").between(F.lit(first), F.lit(last))) \
+        .join(refreshed, "snapshot_month", "left_anti").collect()
+    clear_partitions(refreshed.sparkSession, path, "snapshot_month", [row.snapshot_month for row in emptied])
     return first, last
 
 

@@ -552,6 +552,7 @@ EXPECTED_SQL: dict[str, str] = {
     "snapshot_months": SNAPSHOT_MONTHS_SQL,
     "lookback_range_join": LOOKBACK_RANGE_JOIN_SQL,
     "route_history": ROUTE_HISTORY_SQL,
+    "route_history_direct": ROUTE_HISTORY_SQL,
     "route_history_refresh": ROUTE_HISTORY_REFRESH_SQL,
     "route_counts": ROUTE_COUNTS_SQL,
     "sample_quotas": SAMPLE_QUOTAS_SQL,

@@ -9,6 +9,7 @@ was stored.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,6 +136,11 @@ def lookback_range_join(spark: SparkSession, folder: str) -> DataFrame:
     return history.lookback_pairs(silver, history.snapshot_months(silver))
 
 
+def route_history_direct(spark: SparkSession, folder: str) -> DataFrame:
+    """Route history averaged over every pair of snapshot and trip: a yardstick for ``route_history``."""
+    return history.route_history_from_pairs(lookback_range_join(spark, folder))
+
+
 def route_history(spark: SparkSession, folder: str) -> DataFrame:
     """Route history per snapshot month, written partitioned by snapshot month."""
     layers = Layers(spark, folder, "history")
@@ -297,7 +303,7 @@ def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     if batch.limit(1).count() == 0:
         return batch  # empty input writes nothing
     for _ in range(2):
-        TB.upsert_keep_last(spark, B.weather_features(docs), store, WO.WEATHER_KEY)
+        TB.upsert_keep_last(spark, B.weather_features(docs), store, WO.WEATHER_KEY, "weather_date")
     return spark.read.parquet(store).select(*WO.HOURLY_COLUMNS)
 
 
@@ -543,12 +549,32 @@ def compare_train_windows(spark: SparkSession, folder: str, lengths=(3, 6, 9, 12
     layers = Layers(spark, folder, "windows", keep=True)
     first, last = _month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1])
     folds = [f for w in lengths for f in training.monthly_folds(first, last, w, prefix=f"w{w:02d}")]
-    res = training.walk_forward(spark, layers.complete(), layers.path("windows"), folds, parallelism=24)
+    res = training.walk_forward(spark, layers.complete(), layers.path("windows"), folds)
     return res.metrics.select(
         F.regexp_extract("run_name", r"^w(\d+)_", 1).cast("int").alias("train_months"),
         "test_month", "n_train", "n_test", "mae", "rmse", "r2")
 
 
+def december_last_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Does last December help to predict this one? December 2024 scored by a model of the three
+    months before it, and by one that also learned from December 2023."""
+    from tripcast.plans import training
+    rows = Layers(spark, folder, "december").complete()
+    recent, test = FE.rolling_split(rows, dt.date(2024, 12, 1))
+    last_year = FE.month_window(rows, dt.date(2023, 12, 1), 1)
+    results = []
+    for name, train in (("recent", recent), ("recent_and_last_year", recent.unionByName(last_year))):
+        model = training.fit(train)
+        if model is not None:
+            scored = model.transform(test).select(F.lit(name).alias("train_set"), F.col(FE.LABEL).alias("actual"), "prediction")
+            results.append(metrics.grouped_metrics(scored, ["train_set"]).select(
+                "train_set", F.lit(train.count()).cast("bigint").alias("n_train"), F.col("n").alias("n_test"),
+                "mae", "rmse", "r2"))
+    if not results:
+        return spark.createDataFrame([], "train_set string, n_train bigint, n_test bigint, mae double, rmse double, r2 double")
+    return reduce(DataFrame.unionByName, results)
+
+
 def one_hot_encode(spark: SparkSession, folder: str, month: dt.date = SPLIT_MONTH) -> DataFrame:
     """Indicator vectors of the frequency-coded categories (fitted on the training window)."""
     from pyspark.ml.feature import OneHotEncoder
@@ -620,7 +646,7 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
     from tripcast.plans import training
     layers = Layers(spark, folder, "full-build", keep=True)
     backfill_months(spark, folder, store=layers.path("silver_lean"), runs=1)
-    TB.upsert_keep_last(spark, layers.weather(), layers.path("weather_store"), WO.WEATHER_KEY)
+    TB.upsert_keep_last(spark, layers.weather(), layers.path("weather_store"), WO.WEATHER_KEY, "weather_date")
     folds = training.monthly_folds(_month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1]))
     res = training.walk_forward(spark, layers.complete(), layers.path("backtest"), folds)
     return res.metrics_log.join(res.metrics.select("run_name", "n_train", "n_test"), "run_name").select(
@@ -655,45 +681,53 @@ def month_range_build(spark: SparkSession, folder: str) -> DataFrame:
     return sampled_build(spark, folder, "2024-01", "2024-04", "2024-04", "test_xgb")
 
 
-def build_layers_without(spark: SparkSession, folder: str, layers: Layers, file_name: str) -> None:
-    """Store silver, history and features as they stood before ``file_name`` arrived."""
-    trusted = S.landed_trips(spark, folder, "trusted")
+def build_layers_without(spark: SparkSession, folder: str, layers: Layers, file_name: str | None) -> None:
+    """Store silver, history and features as they stood before ``file_name`` arrived (None: of all files)."""
+    trusted = S.landed_trips(spark, folder, "trusted").filter(~F.col("source_file").eqNullSafe(F.lit(file_name)))
     silver_path, hist_path = layers.path("silver"), layers.path("history")
-    B.write_by_pickup_month(
-        B.warehouse_silver(trusted.filter(F.col("source_file") != file_name), layers.zones()), silver_path)
+    B.write_by_pickup_month(B.warehouse_silver(trusted, layers.zones()), silver_path)
+    TB.save_table(B.months_per_file(trusted), layers.path("file_months"), mode="replace")
     B.write_history(B.build_history(spark.read.parquet(silver_path)), hist_path)
     B.write_features(B.feature_table(spark.read.parquet(silver_path), layers.calendar(), layers.weather(),
                                      spark.read.parquet(hist_path)), layers.path("features"))
 
 
 def add_month_file(spark: SparkSession, folder: str, layers: Layers, file_name: str) -> bool:
-    """Bring stored silver, history and features up to date after ``file_name`` lands.
+    """Bring stored silver, history and features up to date after ``file_name`` lands, new or corrected.
 
-    Rewrites only the silver pickup-month partitions the file's rows fall in, the route
-    history snapshots those months can affect (up to twelve months later) and the feature
-    partitions of the same months. Returns False when the file adds no valid trip.
+    Rewrites only the silver pickup-month partitions that the file's rows fall in or fell in
+    before, the route history snapshots those months can affect (up to twelve months later) and
+    the feature partitions of the same months. Returns False when the file has and had no valid trip.
     """
     trusted = S.landed_trips(spark, folder, "trusted")
     zones_ = layers.zones()
     silver_path, hist_path, feat_path = layers.path("silver"), layers.path("history"), layers.path("features")
-    arriving = B.warehouse_silver(trusted.filter(F.col("source_file") == file_name), zones_)
-    touched = arriving.select(F.trunc("tpep_pickup_datetime", "month").alias(B.PICKUP_MONTH)).distinct()
-    first_touched, last_touched = touched.agg(F.min(B.PICKUP_MONTH), F.max(B.PICKUP_MONTH)).first()
-    if first_touched is None:
+    known = spark.read.parquet(layers.path("file_months")).checkpoint()
+    of_file = F.col("source_file") == file_name
+    arriving = B.months_per_file(trusted.filter(of_file)).checkpoint()
+    # Valid trips lie in the months of two years, which bounds these lists.
+    touched = [row[0] for row in known.filter(of_file).union(arriving).select(B.PICKUP_MONTH).distinct().collect()]
+    if not touched:
         return False
-    # A handful of months: bounded by the months one file's pickups can fall in.
+    file_months = known.filter(~of_file).union(arriving)
+    filled = {row[0] for row in file_months.select(B.PICKUP_MONTH).distinct().collect()}
+    emptied = [month for month in touched if month not in filled]
+
     rebuilt = B.warehouse_silver(trusted, zones_).withColumn(
-        B.PICKUP_MONTH, F.trunc("tpep_pickup_datetime", "month")
-    ).join(F.broadcast(touched), B.PICKUP_MONTH, "left_semi")
+        B.PICKUP_MONTH, F.trunc("tpep_pickup_datetime", "month")).filter(F.col(B.PICKUP_MONTH).isin(touched))
     TB.overwrite_partitions(rebuilt.hint("rebalance", B.PICKUP_MONTH), silver_path, [B.PICKUP_MONTH])
+    TB.clear_partitions(spark, silver_path, B.PICKUP_MONTH, emptied)
 
     silver = spark.read.parquet(silver_path)
-    first, last = B.refresh_history(silver, hist_path, first_touched, last_touched)
+    first, last = B.refresh_history(silver, hist_path, min(touched), max(touched))
     feats = B.feature_table(
         silver.filter(F.col(B.PICKUP_MONTH).between(F.lit(first), F.lit(last))).drop(B.PICKUP_MONTH),
         layers.calendar(), layers.weather(), spark.read.parquet(hist_path))
     TB.overwrite_partitions(feats.withColumn(B.PICKUP_MONTH, F.trunc("tpep_pickup_datetime", "month")),
                             feat_path, [B.PICKUP_MONTH])
+    TB.clear_partitions(spark, feat_path, B.PICKUP_MONTH, emptied)
+    # Last, so that a run that failed on the way can be repeated.
+    TB.save_table(file_months, layers.path("file_months"), mode="replace")
     return True
 
 

@@ -7,9 +7,7 @@ month rewrites only that month. Writes assume a single writer per table.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -24,14 +22,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run (staging only)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
-
-
 def save_table(df: DataFrame, path: str, mode: str = "create", partition_by: list[str] | None = None,
                files: int | None = None) -> None:
     """Write ``df`` as a Parquet table.
@@ -55,6 +45,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
        .partitionBy(*partition_by).parquet(path))
 
 
+def clear_partitions(spark: SparkSession, path: str, column: str, values: list) -> None:
+    """Leave no rows in the partitions of ``values``, which an overwrite by partition cannot do."""
+    empty = spark.createDataFrame([], spark.read.parquet(path).drop(column).schema)
+    for value in values:
+        save_table(empty, f"{path}/{column}={value}", mode="replace")
+
+
 def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Register the table stored at ``path`` under ``name`` and return it."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
@@ -104,25 +101,23 @@ def month_range(spark: SparkSession, first: str, last: str, column: str = "snaps
     )).alias(column))
 
 
-def upsert_keep_last(spark: SparkSession, batch: DataFrame, path: str, key: list[str]) -> None:
+def upsert_keep_last(spark: SparkSession, batch: DataFrame, path: str, key: list[str], date: str) -> None:
     """Merge ``batch`` into the keyed table at ``path``; the batch's row wins a key.
 
-    Within the batch, repeated keys keep any one row. The merged table is staged next to
-    the target and only then replaces it (a table cannot be overwritten while being
-    read), and the staging folder is removed afterwards. Assumes a single writer.
+    Within the batch, repeated keys keep any one row. The table is partitioned by the month of
+    ``date``, a column of the key, and only the batch's months are read and written. Spark
+    stages them beside the table and moves them in once all are complete, so a failed merge
+    leaves the table as it was. Assumes a single writer.
     """
-    cols = batch.columns
-    w_batch = Window.partitionBy(*key).orderBy(F.lit(0))
-    incoming = batch.withColumn("_r", F.row_number().over(w_batch)).filter("_r = 1").drop("_r")
+    month = f"{date}_month"
+    merged = incoming = batch.dropDuplicates(key).withColumn(month, F.trunc(date, "month"))
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*cols)
-        merged = existing.join(incoming.select(*key), key, "left_anti").unionByName(incoming)
-    else:
-        merged = incoming
-    staging = f"{path.rstrip('/')}_staging-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    remove_own_folder(spark, staging)
+        stored = spark.read.parquet(path)
+        months = incoming.select(F.col(month).alias("_month")).distinct()
+        kept = stored.join(F.broadcast(months), F.col(month).eqNullSafe(F.col("_month")), "left_semi") \
+            .join(incoming.select(*key), key, "left_anti")
+        merged = kept.select(*incoming.columns).unionByName(incoming)
+    overwrite_partitions(merged.hint("rebalance", month), path, [month])
 
 
 def store_weather(spark: SparkSession, hourly: DataFrame, path: str, mode: str, force: bool = False) -> bool:
