@@ -93,18 +93,25 @@ def test_licenses(documents):
     assert got[6].labels == "gpl,gpl-3.0,mit" and got[6].base_labels == "gpl,mit"
 
 
-def test_model_is_a_distribution_and_follows_the_formula(documents):
-    texts = ["the cat sat on the mat", "the dog sat", "a cat and a dog"] * 3 + ["", None]
-    model = K.train(documents(enumerate(texts)))
-    chances = np.exp(model.astype(float)).reshape(-1, 1 << K.BITS)
-    assert np.allclose(chances.sum(1), 1, atol=1e-5)
-    grams = Counter(np.concatenate([K.ngrams(pa.array([t]))[0] for t in texts if t]).tolist())
-    by_count = Counter(grams.values())
-    y = by_count[1] / (by_count[1] + 2 * by_count[2]) if by_count[1] else 0.0
-    gram, n = next((g, n) for g, n in grams.items() if n >= 3)
-    cut = 3 - 4 * y * by_count[4] / by_count[3] if by_count[3] else 0.5
-    total = sum(c for g, c in grams.items() if g >> K.BITS == gram >> K.BITS)
-    assert np.exp(model[gram]) >= (n - max(cut, 0)) / total - 1e-6
+def test_ngrams_stay_in_their_text(monkeypatch):
+    monkeypatch.setattr(K, "CHUNK_BYTES", 7)  # texts reach over several chunks
+    texts = ["", "a longer text", "b", "", "é", "end of it", ""]
+    got = np.concatenate([grams for grams, _ in K.ngrams(pa.array(texts))]).tolist()
+    assert got == [int.from_bytes(t[max(i - K.ORDER + 1, 0):i + 1]) for t in map(str.encode, texts) for i in range(len(t))]
+
+
+def test_chances_after_a_context_add_up_to_one(spark):
+    texts = ["the cat sat on the mat", "the dog sat", "a cat and a dog"] * 3
+    grams, times, _ = K.distinct(np.concatenate([g for g, _ in K.ngrams(pa.array(texts))]))
+    counts = spark.createDataFrame([(0, g, n) for g, n in zip(grams.tolist(), times.tolist())], "half int, gram bigint, n bigint")
+    known = {int(K.key_hashes(np.array([r.key]))[0]): (r.share, r.taken) for r in K.model(counts).collect()}
+    chance = {}
+    for context in (b"the ", b" cat", b"xthe", b"zzzz"):
+        after = (int.from_bytes(context) << 8) + np.arange(256)
+        found = np.array([known.get(h, (0, 0)) for h in K._model_hashes(after, 0).tolist()], np.float32)
+        chance[context] = np.exp(K.log_chances(after, 0, found))
+        assert abs(chance[context].sum() - 1) < 1e-4
+    assert chance[b"the "][ord("c")] > 10 * chance[b"the "][ord("x")]
 
 
 def test_junk_is_rejected_and_clean_text_stays(spark, documents, words):
@@ -116,4 +123,5 @@ def test_junk_is_rejected_and_clean_text_stays(spark, documents, words):
     ids = {r.doc_id for r in kept.collect()}
     assert kept.columns == docs.columns and not ids & set(range(100, 110)) and {200, 201} <= ids
     assert len(ids & set(range(60))) >= 57
+    assert {r.text for r in kept.filter("doc_id >= 200").collect()} == {None, ""}
     assert K.good_documents(documents([]), labels).count() == 0

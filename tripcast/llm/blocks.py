@@ -11,7 +11,7 @@ once and never shuffled, however often they ask.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,26 +20,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.rows import stored, text_or_empty
+from tripcast.llm.words import mix
 from tripcast.workspace import remove_folder, temporary_folder
 
 BLOCK_ROWS = 1000
 SHARD_BYTES = 48 * 2**20  # text whose hashes one shard gets
 
+ANSWERS = "block bigint, shard int, packed binary"
+
 Work = Callable[..., pa.Table]  # of a block's rows and its answers in each earlier round
 
 
 class Blocks:
     """``docs`` with their texts, in blocks of neighbouring rows."""
 
-    def __init__(self, docs: DataFrame, keep_rows: bool = False):
-        """``keep_rows`` also stores all other columns, as a struct named ``row``."""
+    def __init__(self, docs: DataFrame, keep_rows: bool = False, rows: int = BLOCK_ROWS, halves: bool = False):
+        """``keep_rows`` also stores all other columns, as a struct named ``row``.
+
+        With ``halves``, a block only holds texts whose checksum is even, or only odd ones, and
+        so is its own number.
+        """
         spark = docs.sparkSession
         self.spark, self.folder = spark, temporary_folder(spark, "blocks")
         self.table = f"blocks_{uuid.uuid4().hex}"
         row = [F.struct("*").dropFields("text").alias("row")] if keep_rows and len(docs.columns) > 1 else []
         columns = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_or_empty().alias("text"), *row)
         self.buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
-        columns.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)) \
+        block = F.floor(F.monotonically_increasing_id() / rows)
+        columns.withColumn("block", 2 * block + F.crc32(F.encode("text", "UTF-8")) % 2 if halves else block) \
             .write.format("parquet").option("compression", "zstd").option("path", f"{self.folder}/rows") \
             .bucketBy(self.buckets, "block").saveAsTable(self.table)
         size = spark.table(self.table).agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -56,6 +64,47 @@ class Blocks:
         in ascending order. ``answer(block numbers, *arrays)`` gets all that was sent to a shard
         and returns one value per entry.
         """
+        def reply(sent: pa.Table) -> pa.Table:
+            sizes, arrays = unpacked(sent)
+            return packed(sent, sizes, answer(np.repeat(np.arange(len(sizes)), sizes), *arrays))
+
+        return stored(self._sent(question, earlier).groupBy("shard").applyInArrow(reply, ANSWERS), "answers")
+
+    def look_up(self, keys: Callable[..., np.ndarray], table: DataFrame, *earlier: DataFrame) -> DataFrame:
+        """Each block's rows of ``table``, which has a bigint ``key`` without repeats and float columns.
+
+        ``keys(rows, *earlier answers)`` gives a block's distinct keys as ``key_hashes``, ascending.
+        The stored answer holds the float columns for each of them, zeros where the key is missing.
+        """
+        shards, names = self.shards, [c for c in table.columns if c != "key"]
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hashes = key_hashes(batch.column("key").to_numpy())
+                shard = np.searchsorted(shard_bounds(shards), hashes, "right").astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(hashes.view(np.int64)), *map(batch.column, names)],
+                                                 names=["shard", "hash", *names])
+
+        def reply(sent: pa.Table, found: pa.Table) -> pa.Table:
+            if not sent.num_rows:
+                return packed(sent, [], np.empty(0))
+            sizes, (asked,) = unpacked(sent)
+            values = np.zeros((len(asked), len(names)), np.float32)
+            if found.num_rows:
+                known = found.column("hash").to_numpy().view(np.uint64)
+                order = np.argsort(known)
+                known = known[order]
+                at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+                hit = known[at] == asked
+                for k, name in enumerate(names):
+                    values[hit, k] = found.column(name).to_numpy()[order][at[hit]]
+            return packed(sent, sizes, values)
+
+        dealt = table.mapInArrow(deal, "shard int, hash bigint" + "".join(f", {c} float" for c in names))
+        sent = self._sent(lambda *x: [keys(*x)], earlier)
+        return stored(sent.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(reply, ANSWERS), "answers")
+
+    def _sent(self, question: Callable[..., list[np.ndarray]], earlier: tuple[DataFrame, ...]) -> DataFrame:
         shards = self.shards
 
         def send(rows: pa.Table, *answers: np.ndarray) -> pa.Table:
@@ -68,17 +117,7 @@ class Blocks:
                 "sent": pa.array([[a[cuts[s]:cuts[s + 1]].tobytes() for a in arrays] for s in sent], pa.list_(pa.binary())),
                 "types": pa.array([[a.dtype.str for a in arrays]] * len(sent), pa.list_(pa.string()))})
 
-        def reply(sent: pa.Table) -> pa.Table:
-            types = sent.column("types")[0].as_py()
-            parts = [[np.frombuffer(x, t) for x, t in zip(row, types)] for row in sent.column("sent").to_pylist()]
-            sizes = [len(p[0]) for p in parts]
-            values = answer(np.repeat(np.arange(len(parts)), sizes), *map(np.concatenate, zip(*parts)))
-            cuts = np.cumsum([0, *sizes])
-            return pa.table({"block": sent.column("block"), "shard": sent.column("shard"),
-                             "packed": pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
-
-        sent = self.work(send, "block bigint, shard int, sent array<binary>, types array<string>", *earlier)
-        return stored(sent.groupBy("shard").applyInArrow(reply, "block bigint, shard int, packed binary"), "answers")
+        return self.work(send, "block bigint, shard int, sent array<binary>, types array<string>", *earlier)
 
     def work(self, function: Work, schema: str, *earlier: DataFrame) -> DataFrame:
         """Apply ``function`` to the rows of each block and the bytes of its answers in each round."""
@@ -88,12 +127,12 @@ class Blocks:
         answers = reduce(DataFrame.unionByName, [a.withColumn("round", F.lit(k)) for k, a in enumerate(earlier)])
 
         def both(rows: pa.Table, got: pa.Table) -> pa.Table:
-            packed: list[list[bytes]] = [[] for _ in range(n)]
+            parts: list[list[bytes]] = [[] for _ in range(n)]
             if got.num_rows:
                 got = got.sort_by("shard")
                 for k, value in zip(got.column("round").to_pylist(), got.column("packed").to_pylist()):
-                    packed[k].append(value)
-            return function(rows, *(np.frombuffer(b"".join(x), np.uint8) for x in packed))
+                    parts[k].append(value)
+            return function(rows, *(np.frombuffer(b"".join(x), np.uint8) for x in parts))
 
         return self.rows().groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
 
@@ -103,10 +142,33 @@ class Blocks:
         remove_folder(self.spark, self.folder)
 
 
+def unpacked(sent: pa.Table) -> tuple[list[int], list[np.ndarray]]:
+    """Number of entries of each block, and the arrays of all blocks one after the other."""
+    types = sent.column("types")[0].as_py()
+    parts = [[np.frombuffer(x, t) for x, t in zip(row, types)] for row in sent.column("sent").to_pylist()]
+    return [len(p[0]) for p in parts], [np.concatenate(x) for x in zip(*parts)]
+
+
+def packed(sent: pa.Table, sizes: list[int], values: np.ndarray) -> pa.Table:
+    """Answers to the blocks in ``sent``, which have so many of the ``values`` each."""
+    cuts = np.cumsum([0, *sizes])
+    return pa.table({"block": sent.column("block"), "shard": sent.column("shard"),
+                     "packed": pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+
+def key_hashes(keys: np.ndarray) -> np.ndarray:
+    """Keys spread evenly over 64 bits; different keys stay different."""
+    return mix(keys.astype(np.int64).view(np.uint64))
+
+
+def shard_bounds(shards: int) -> np.ndarray:
+    """Where the hash ranges of all shards but the first start."""
+    return np.array([min(-(-(s << 64) // shards), 2**64 - 1) for s in range(1, shards)], np.uint64)
+
+
 def shard_cuts(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Where each shard's equal range of the hash space starts in ascending ``hashes``."""
-    bounds = [min(-(-(s << 64) // shards), 2**64 - 1) for s in range(1, shards)]
-    return np.concatenate([[0], np.searchsorted(hashes, np.array(bounds, np.uint64)), [len(hashes)]]).astype(int)
+    return np.concatenate([[0], np.searchsorted(hashes, shard_bounds(shards)), [len(hashes)]]).astype(int)
 
 
 def group_starts(ordered: np.ndarray) -> np.ndarray:

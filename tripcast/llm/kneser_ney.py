@@ -1,11 +1,11 @@
 """Quality classifier: perplexity under an interpolated modified Kneser-Ney model.
 
-The model predicts each character from the three before it and is counted on trusted text only.
-Characters fall into 32 classes, so there are at most 2**20 n-grams however large the corpus is.
-Counts are gathered over all trusted documents and joined with the totals of their contexts,
-order by order, all dealt out by context. Because the alphabet bounds the finished table, every
-task can hold it and scores whole texts in passing. A document is rejected when its perplexity
-lies outside the range that nearly all trusted documents of its language keep to.
+The model predicts each byte of a text from the four before it. It is counted on all trusted
+texts and grows with them, so it is never held in one place: blocks of documents look up the
+n-grams they hold in shards of the model. A model knows the texts it was counted on too well to
+judge them, so texts are split into halves by their checksum, and each half is scored by the
+model of the other. A document is rejected when its perplexity exceeds what nearly all trusted
+documents of its language keep to.
 """
 
 from __future__ import annotations
@@ -14,136 +14,203 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.rows import read_documents, stored, text_or_empty
+from tripcast.llm.blocks import Blocks, key_hashes
+from tripcast.llm.rows import read_documents, stored
 from tripcast.sources.tables import read_table
 
-ORDER = 4
-BITS = 5                     # of a character's class
-RANGE = (0.001, 0.999)       # quantiles of trusted perplexity between which documents are kept
-MARGIN = 1.02                # by which the range is widened on both sides
-TEXTS = 500                  # scored at once
+ORDER = 5               # bytes of the longest n-grams
+KEPT_SHARE = 0.999      # quantile of trusted perplexity up to which documents are kept
+MARGIN = 1.02           # by which that limit is raised
+BLOCK_ROWS = 8000       # the more texts a block holds, the more n-grams they have in common
+CHUNK_BYTES = 2**22     # of text handled at once; below 2**24
 
 
-def character_classes() -> np.ndarray:
-    """The class of each byte: controls and text bounds 0, letters 1 to 26 whatever their case,
-    bytes of other scripts and accents 27, space 28, digits 29, punctuation 30, symbols 31."""
-    classes = np.full(256, 31, np.int64)
-    classes[:32], classes[128:], classes[32] = 0, 27, 28
-    classes[48:58] = 29
-    classes[list(b".,;:'\"-()?")] = 30
-    classes[65:91] = classes[97:123] = np.arange(1, 27)
-    return classes
+def lower_bytes(grams, order: int):
+    """The last ``order`` bytes of n-grams."""
+    return grams & ((1 << 8 * order) - 1)
 
 
-CLASSES = character_classes()
+def model_key(grams, order: int, half):
+    """One number for an n-gram of this order in the model of this half."""
+    return grams + (order << 8 * ORDER) + half * (1 << 8 * ORDER + 3)
 
 
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the texts, and the bounds of the texts."""
+def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each byte, chunk by chunk, and the texts' bounds in each chunk.
+
+    What stands before a text counts as zeros. A long text may reach over several chunks.
+    """
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    symbols = CLASSES[np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]]
-    bounds = offsets - offsets[0]
-    out = symbols.copy()
-    for k in range(1, ORDER):
-        before = np.zeros_like(symbols)
-        before[k:] = symbols[:-k]
-        for j in range(k):  # nothing stands before a text
-            at = bounds[:-1] + j
-            before[at[at < bounds[1:]]] = 0
-        out |= before << (BITS * k)
-    return out, bounds
-
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in the column ``text``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (BITS * ORDER), np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                total += np.bincount(ngrams(batch.column(0).slice(at, TEXTS))[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
-
-    return texts.select(text_or_empty().alias("text")).mapInArrow(count, "gram bigint, n bigint") \
-        .groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Discounted shares (gram, share) and the weight (context, rest) left to the next lower order."""
-    c = counts.agg(*[F.count_if(F.col("n") == k).alias(f"c{k}") for k in range(1, 5)]).first()
-    y = c.c1 / (c.c1 + 2 * c.c2) if c.c1 else 0.0
-    cut = [min(max(k - (k + 1) * y * c[k] / c[k - 1], 0.0), float(k)) if c[k - 1] else 0.5 for k in (1, 2, 3)]
-    discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-    grams = counts.withColumn("context", F.shiftright("gram", BITS)).withColumn("cut", discount)
-    contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("kept"))
-    shares = grams.join(contexts, "context").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"))
-    return shares, contexts.select("context", (F.col("kept") / F.col("total")).alias("rest"))
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """Log probability of the last character of every n-gram, from all texts of ``trusted``.
-
-    Orders below the highest count in how many different contexts an n-gram occurs, as Kneser
-    and Ney do. Without any text all characters are equally likely.
-    """
-    counts = [stored(count_ngrams(trusted), "ngrams")]
-    for order in range(ORDER - 1, 0, -1):
-        lower = F.col("gram").bitwiseAND((1 << (BITS * order)) - 1)
-        counts.append(stored(counts[-1].groupBy(lower.alias("gram")).agg(F.count(F.lit(1)).alias("n")), "ngrams"))
-    likely = np.full(1, 1 / (1 << BITS))
-    for order, table in enumerate(reversed(counts), 1):
-        shares, rests = (part.toArrow() for part in discounted(table))
-        rest = np.ones(1 << (BITS * (order - 1)))
-        rest[rests.column(0).to_numpy()] = rests.column(1).to_numpy()
-        lower = np.tile(likely, (1 << (BITS * order)) // len(likely))
-        likely = np.repeat(rest, 1 << BITS) * lower
-        likely[shares.column(0).to_numpy()] += shares.column(1).to_numpy()
-    return np.log(likely).astype(np.float32)
-
-
-def perplexity(spark: SparkSession, model: np.ndarray) -> Column:
-    """Perplexity of each row's whole text; null for a null or empty text."""
-    shared = spark.sparkContext.broadcast(model)  # 4 MB, whatever the corpus
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        parts = []
-        for at in range(0, len(texts), TEXTS):
-            grams, bounds = ngrams(texts.slice(at, TEXTS))
-            total = np.concatenate([[0.0], np.cumsum(shared.value[grams], dtype=np.float64)])[bounds]
-            length = np.diff(bounds)
-            parts.append(pa.array(np.exp(-np.diff(total) / np.maximum(length, 1)), mask=length == 0))
-        return pa.chunked_array(parts, pa.float64()).combine_chunks()
-
-    return score(text_or_empty())
-
-
-def classify(docs: DataFrame, labels: DataFrame) -> tuple[Column, DataFrame, DataFrame]:
-    """Train on the documents that ``labels`` calls good and not toxic.
-
-    Returns the column that scores a text, all documents' scores (doc_id, lang, perplexity,
-    trusted) and the range (lang, low, high) of each language.
+    offsets = np.frombuffer(offsets or bytes(8), np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+    for at in range(0, len(data), CHUNK_BYTES):
+        before = min(at, ORDER - 1)
+        part = np.concatenate([np.zeros(ORDER - 1 - before, np.int64), data[at - before:at + CHUNK_BYTES]])
+        n = len(part) - ORDER + 1
+        bounds = offsets - offsets[0] - at
+        near = bounds[(bounds > -ORDER) & (bounds < n)]
+        out = np.zeros(n, np.int64)
+        for k in range(ORDER):
+            symbols = part[ORDER - 1 - k:ORDER - 1 - k + n] << (8 * k)
+            for j in range(k):
+                place = near + j
+                symbols[place[(place >= 0) & (place < n)]] = 0
+            out |= symbols
+        yield out, np.clip(bounds, 0, n)
+
+
+def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams in ascending order, how often each occurs, and each place's number among them."""
+    both = np.sort(grams.astype(np.uint64) << np.uint64(24) | np.arange(len(grams), dtype=np.uint64))
+    ordered, place = (both >> np.uint64(24)).astype(np.int64), both & np.uint64(2**24 - 1)
+    start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    times = np.diff([*start, len(grams)])
+    number = np.empty(len(grams), np.int32)
+    number[place] = np.repeat(np.arange(len(start), dtype=np.int32), times)
+    return ordered[start], times, number
+
+
+def _texts(rows: pa.Table) -> pa.Array:
+    return rows.column("text").cast(pa.large_string()).combine_chunks()
+
+
+def _other_half(rows: pa.Table) -> int:
+    return 1 - rows.column("block")[0].as_py() % 2
+
+
+def _block_grams(rows: pa.Table) -> np.ndarray:
+    return np.unique(np.concatenate([np.empty(0, np.int64), *(distinct(g)[0] for g, _ in ngrams(_texts(rows)))]))
+
+
+def _model_hashes(grams: np.ndarray, half: int) -> np.ndarray:
+    """What scoring ``grams`` takes: their own lower orders, and the contexts of all of these."""
+    keys = [model_key(np.unique(lower_bytes(g, order)), order, half)
+            for g, orders in ((grams, range(1, ORDER + 1)), (grams >> 8, range(ORDER))) for order in orders]
+    return np.sort(key_hashes(np.unique(np.concatenate(keys))))
+
+
+def _ask_model(rows: pa.Table) -> np.ndarray:
+    return _model_hashes(_block_grams(rows), _other_half(rows))
+
+
+def _ids(rows: pa.Table) -> np.ndarray:
+    return rows.column("id").drop_null().to_numpy()
+
+
+def _ask_labels(rows: pa.Table) -> np.ndarray:
+    return np.sort(key_hashes(np.unique(_ids(rows))))
+
+
+def _trusted(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
+    """Which rows of a block the labels call good; never those without an id."""
+    out = np.zeros(rows.num_rows, bool)
+    known = rows.column("id").is_valid().to_numpy()
+    if known.any():
+        out[known] = labels.view(np.float32)[np.searchsorted(_ask_labels(rows), key_hashes(_ids(rows)))] > 0
+    return out
+
+
+def _count(rows: pa.Table, labels: np.ndarray) -> pa.Table:
+    """How often each n-gram occurs in a block's trusted texts."""
+    found = [distinct(g)[:2] for g, _ in ngrams(_texts(rows).filter(pa.array(_trusted(rows, labels))))]
+    grams, times = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
+    return pa.table({"half": pa.array(np.full(len(grams), 1 - _other_half(rows), np.int32)), "gram": grams, "n": times})
+
+
+def model(counts: DataFrame) -> DataFrame:
+    """Interpolated modified Kneser-Ney model of n-gram ``counts`` (half, gram, n), one for each half.
+
+    Returns key, share and taken: the discounted share of an n-gram in its context, and how much
+    of its own followers' chances such shares take; the rest goes to the next lower order. Orders
+    below the highest count in how many different contexts an n-gram occurs.
     """
-    good = labels.filter("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    # Labels grow with the corpus, so texts always meet them by a shuffle, whatever their size today.
-    chosen = texts.join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left_semi")
-    score = perplexity(docs.sparkSession, train(chosen))
-    scores = stored(texts.select("doc_id", "lang", score.alias("perplexity")), "perplexities")
-    trusted = scores.join(good, F.col("doc_id") == F.col("good_id"), "left_semi")
-    low, high = (F.percentile_approx("perplexity", q, 100_000) for q in RANGE)
-    ranges = trusted.groupBy("lang").agg((low / MARGIN).alias("low"), (high * MARGIN).alias("high"))
-    return score, scores, stored(ranges, "ranges")
-
-
-def in_range(perplexity: str = "perplexity") -> Column:
+    parts = []
+    for order in range(ORDER, 0, -1):
+        c = counts.agg(*[F.count_if(F.col("n") == k).alias(f"c{k}") for k in range(1, 5)]).first()
+        y = c.c1 / (c.c1 + 2 * c.c2) if c.c1 else 0.0
+        cut = [min(max(k - (k + 1) * y * c[k] / c[k - 1], 0.0), float(k)) if c[k - 1] else 0.5 for k in (1, 2, 3)]
+        discounted = F.col("n") - F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+        grams = counts.select("half", "gram", F.shiftright("gram", 8).alias("context"), "n", discounted.alias("left"))
+        contexts = grams.groupBy("half", "context").agg(F.sum("n").alias("total"), F.sum("left").alias("all_left"))
+        parts += [grams.join(contexts, ["half", "context"]).select(
+                      model_key(F.col("gram"), order, F.col("half")).alias("key"),
+                      (F.col("left") / F.col("total")).alias("share"), F.lit(0.0).alias("taken")),
+                  contexts.select(model_key(F.col("context"), order - 1, F.col("half")).alias("key"),
+                                  F.lit(0.0).alias("share"), (F.col("all_left") / F.col("total")).alias("taken"))]
+        lower = F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1)
+        if order > 1:
+            counts = stored(counts.groupBy("half", lower.alias("gram")).agg(F.count(F.lit(1)).alias("n")), "ngrams")
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionAll(part)
+    return table.groupBy("key").agg(*[F.sum(c).cast("float").alias(c) for c in ("share", "taken")])
+
+
+def log_chances(grams: np.ndarray, half: int, found: np.ndarray) -> np.ndarray:
+    """Log probability of each n-gram's last byte, from what the model has for ``_model_hashes``."""
+    hashes, found = _model_hashes(grams, half), found.view(np.float32).reshape(-1, 2)
+    value = lambda g, order: found[np.searchsorted(hashes, key_hashes(model_key(lower_bytes(g, order), order, half)))]
+    chance = np.full(len(grams), 1 / 256)
+    for order in range(1, ORDER + 1):
+        chance = value(grams, order)[:, 0] + (1 - value(grams >> 8, order - 1)[:, 1]) * chance
+    return np.log(np.maximum(chance, 1e-12))  # rounding may leave nothing of a tiny chance
+
+
+def perplexities(rows: pa.Table, found: np.ndarray) -> pa.Array:
+    """Perplexity of each text of a block; null for an empty one."""
+    grams = _block_grams(rows)
+    chance = log_chances(grams, _other_half(rows), found)
+    total, length = np.zeros(rows.num_rows), np.zeros(rows.num_rows)
+    for chunk, bounds in ngrams(_texts(rows)):
+        own, _, number = distinct(chunk)
+        sums = np.concatenate([[0.0], np.cumsum(chance[np.searchsorted(grams, own)][number])])
+        total += np.diff(sums[bounds])
+        length += np.diff(bounds)
+    return pa.array(np.exp(-total / np.maximum(length, 1)), mask=length == 0)
+
+
+class Judged:
+    """Documents scored by a model of those that ``labels`` calls good and not toxic."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame):
+        good = labels.filter("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL") \
+            .select(F.col("doc_id").cast("bigint").alias("key")).distinct().withColumn("good", F.lit(1).cast("float"))
+        self.blocks = Blocks(docs, keep_rows=True, rows=BLOCK_ROWS, halves=True)
+        trusted = self.blocks.look_up(_ask_labels, good)
+        counts = self.blocks.work(_count, "half int, gram bigint, n bigint", trusted)
+        counts = stored(counts.groupBy("half", "gram").agg(F.sum("n").alias("n")), "ngrams")
+        self.found = self.blocks.look_up(_ask_model, stored(model(counts), "model"))
+
+        def score(rows: pa.Table, labels: np.ndarray, found: np.ndarray) -> pa.Table:
+            lang = pc.struct_field(rows.column("row").combine_chunks(), "lang").cast(pa.string()).fill_null("")
+            return pa.table({"doc_id": rows.column("id"), "lang": lang, "perplexity": perplexities(rows, found),
+                             "trusted": pa.array(_trusted(rows, labels))})
+
+        self.scores = stored(self.blocks.work(score, "doc_id bigint, lang string, perplexity double, trusted boolean",
+                                              trusted, self.found), "perplexities")
+        limit = F.percentile_approx("perplexity", KEPT_SHARE, 100_000) * MARGIN
+        self.limits = stored(self.scores.filter("trusted").groupBy("lang").agg(limit.alias("limit")), "limits")
+
+    def rows(self) -> DataFrame:
+        """All documents again as text, row (the other columns), lang and perplexity."""
+        schema = self.blocks.rows().schema["row"].dataType.simpleString()
+
+        def score(rows: pa.Table, found: np.ndarray) -> pa.Table:
+            lang = pc.struct_field(rows.column("row").combine_chunks(), "lang").cast(pa.string()).fill_null("")
+            return pa.table({"text": rows.column("text"), "row": rows.column("row"), "lang": lang,
+                             "perplexity": perplexities(rows, found)})
+
+        return self.blocks.work(score, f"text string, row {schema}, lang string, perplexity double", self.found)
+
+
+def within_limit() -> Column:
     """Texts without perplexity, and languages without trusted text, give no reason to reject."""
-    return F.coalesce(F.col(perplexity).between(F.col("low"), F.col("high")), F.lit(True))
+    return F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -151,12 +218,15 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Every row is judged by its own text, repeated or not. Null and empty texts stay.
     """
-    score, _, ranges = classify(docs, labels)
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce("lang", F.lit("")).alias("lang"), score.alias("perplexity"))
-    return rows.join(ranges, "lang", "left").filter(in_range()).select("row.*")
+    judged = Judged(docs.filter("text IS NOT NULL"), labels)
+    kept = judged.rows().join(judged.limits, "lang", "left").filter(within_limit())
+    kept = kept.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+    return kept.unionAll(docs.filter("text IS NULL"))
 
 
 def judged_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of all documents, their language's range and whether they are kept."""
-    _, scores, ranges = classify(read_documents(spark, folder), read_table(spark, folder, "labels"))
-    return scores.join(ranges, "lang", "left").select("doc_id", "lang", "perplexity", "low", "high", in_range().alias("kept"))
+    """Perplexity of all documents, their language's limit and whether they are kept."""
+    judged = Judged(read_documents(spark, folder), read_table(spark, folder, "labels"))
+    judged.blocks.remove()
+    return judged.scores.join(judged.limits, "lang", "left") \
+        .select("doc_id", "lang", "perplexity", "limit", within_limit().alias("kept"))
