@@ -84,13 +84,16 @@ def test_packed_ids_give_the_texts_back(documents, tokenizers, words):
 def test_licenses(documents):
     texts = {1: "Licensed under the Apache License, Version 2.0", 2: "the MIT-\nLicense; MIT license", 3: None, 4: "permit license",
              5: "SPDX-License-Identifier: BSD-3-Clause", 6: "Licensed under the GNU General Public License, version 3. MIT license",
-             7: "released under CC BY-NC 4.0"}
+             7: "released under CC BY-NC 4.0", 8: "distributed under the GPL v2", 9: "available under MPL 2.0",
+             10: "provided under PSF 2", 11: "under a mit"}
     got = {r.doc_id: r for r in scan_licenses(documents(texts.items())).collect()}
     assert (got[1].base_labels, got[1].labels, got[1].n_words, got[1].first_word) == ("apache", "apache,apache-2.0", 8, 3)
     assert (got[2].n_base, got[2].first_word, got[2].last_word, got[2].labels) == (2, 1, 3, "mit")
     assert (got[3].n_words, got[3].labels, got[3].score, got[3].first_word) == (0, "", 0.0, None)
     assert got[4].labels == "" and got[5].labels == "bsd-3-clause" and got[5].score == 1.0
     assert got[6].labels == "gpl,gpl-3.0,mit" and got[6].base_labels == "gpl,mit"
+    assert [got[k].labels for k in (7, 8, 9, 10, 11)] == ["cc-by-nc-4.0", "gpl-2.0", "mpl-2.0", "python-2.0", ""]
+    assert (got[7].base_labels, got[7].n_base, got[7].score) == ("", 0, 0.95)
 
 
 def test_ngrams_stay_in_their_text(monkeypatch):

@@ -1,7 +1,7 @@
 """License detection by an ordered table of signature rules.
 
 Texts are reduced to lower-case words, so rules need not care for punctuation or line breaks.
-A rule only runs on texts that hold its keyword. Overlapping detections are resolved by
+A rule only runs on texts that hold its keyword and its form's opening. Overlapping detections are resolved by
 priority: one that lies within another of the same or a higher priority is dropped.
 """
 
@@ -56,7 +56,8 @@ LICENSES = [
     ("libpng", "libpng", r"libpng"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("python-2.0", "python", r"(?:python(?: software foundation)?|psf)(?: license)?(?: version)? 2(?: 0)?"),
+    ("python-2.0", "python", r"python(?: software foundation)?(?: license)?(?: version)? 2(?: 0)?"),
+    ("python-2.0", "psf", r"psf(?: license)?(?: version)? 2(?: 0)?"),
     ("php-3.01", "php", r"php(?: license)?(?: version)? 3 01"),
     ("postgresql", "postgresql", r"postgresql"),
     ("ofl-1.1", "o", r"(?:sil )?(?:open font(?: license)?|ofl)(?: version)? 1 1"),
@@ -75,18 +76,21 @@ LICENSES += [(f"cc-{short}-{version}", "c",
               rf"(?:cc {short.replace('-', ' ')}|creative commons {long}) {version.replace('.', ' ')}")
              for short, long in CONDITIONS.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
 
-# form, priority and confidence: an identifier line outweighs a grant, and a grant a mere name
+GRANT = "(?:licensed|released|distributed|available|published|provided)(?: to you)? under"
+# form, what every text in this form holds, priority and confidence: an identifier line outweighs a
+# grant, and a grant a mere name
 FORMS = [
-    ("spdx license identifier {id}", 3, 1.0),
-    ("(?:licensed|released|distributed|available|published|provided)(?: to you)? under(?: the)?(?: terms of)?(?: the)? {name}(?: licen[cs]e)?", 2, 0.95),
-    ("licen[cs]e {name}", 1, 0.8),
-    ("{name} licen[cs]e", 1, 0.8),
+    ("spdx license identifier {id}", "spdx license identifier", 3, 1.0),
+    (GRANT + "(?: the)?(?: terms of)?(?: the)? {name}(?: licen[cs]e)?", GRANT, 2, 0.95),
+    ("licen[cs]e {name}", "licen[cs]e", 1, 0.8),
+    ("{name} licen[cs]e", "licen[cs]e", 1, 0.8),
 ]
 
 
 @dataclass(frozen=True)
 class Rule:
     label: str
+    opening: str
     keyword: str
     pattern: re.Pattern
     priority: int
@@ -99,10 +103,10 @@ def whole_words(pattern: str) -> re.Pattern:
 
 def signature_rules() -> list[Rule]:
     """Every license in every form, in order of priority, and the plain phrases last."""
-    rules = [Rule(label, keyword if "{name}" in form else "spdx",
+    rules = [Rule(label, opening, keyword if "{name}" in form else "spdx",
                   whole_words(form.format(id=re.sub("[-.]", " ", label), name=name)), priority, confidence)
-             for label, keyword, name in LICENSES for form, priority, confidence in FORMS]
-    rules += [Rule(label, phrase, whole_words(phrase), 0, 0.7) for phrase, label in PHRASES.items()]
+             for label, keyword, name in LICENSES for form, opening, priority, confidence in FORMS]
+    rules += [Rule(label, "license", phrase, whole_words(phrase), 0, 0.7) for phrase, label in PHRASES.items()]
     return sorted(rules, key=lambda r: -r.priority)
 
 
@@ -131,25 +135,24 @@ def resolve(found: list[Detection]) -> list[Detection]:
 class Scanner:
     SEPARATORS = bytes(b for b in range(128) if not (48 <= b <= 57 or 97 <= b <= 122 or 65 <= b <= 90))
     TO_WORDS = bytes.maketrans(SEPARATORS + bytes(range(65, 91)), b" " * len(SEPARATORS) + bytes(range(97, 123)))
-    GATE = re.compile("licen[cs]e")  # every form and phrase holds one of these words
 
     def __init__(self) -> None:
-        self.by_keyword: dict[str, list[Rule]] = defaultdict(list)
+        self.rules: dict[re.Pattern, dict[str, list[Rule]]] = defaultdict(lambda: defaultdict(list))
         for rule in signature_rules():
-            self.by_keyword[rule.keyword].append(rule)
-        self.phrases = {whole_words(phrase): label for phrase, label in PHRASES.items()}
+            self.rules[re.compile(rule.opening)][rule.keyword].append(rule)
+        self.phrases = {phrase: (whole_words(phrase), label) for phrase, label in PHRASES.items()}
 
     def detect(self, text: str) -> list[Detection]:
-        return resolve([Detection(*m.span(), rule) for keyword, rules in self.by_keyword.items() if keyword in text
+        return resolve([Detection(*m.span(), rule) for opening, by_keyword in self.rules.items() if opening.search(text)
+                        for keyword, rules in by_keyword.items() if keyword in text
                         for rule in rules for m in rule.pattern.finditer(text)])
 
     def scan(self, text: str) -> tuple:
         """Words, phrase places, first and last place, phrase labels, all labels and score of a text."""
         words = text.encode("utf-8").translate(self.TO_WORDS).split()
         joined = b" ".join(words).decode("utf-8")
-        if not self.GATE.search(joined):
-            return len(words), 0, None, None, "", "", 0.0
-        places = [(m.start(), label) for pattern, label in self.phrases.items() for m in pattern.finditer(joined)]
+        places = [(m.start(), label) for phrase, (pattern, label) in self.phrases.items() if phrase in joined
+                  for m in pattern.finditer(joined)]
         found = self.detect(joined)
         base = {label for _, label in places}
         word_at = lambda start: joined.count(" ", 0, start)
