@@ -45,6 +45,21 @@ def test_url_rules_and_templates(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_templates_do_not_depend_on_host_size(spark):
+    rules = [("block", "example.com", "/de/"), ("block", "blog.com", "/post/a")]
+    word = lambda k: chr(97 + k // 26) + chr(97 + k % 26)
+    sections = [f"http://{host}.example.com/{word(k)}/{page}" for host, n in (("small", 10), ("large", 80)) for k in range(n) for page in (1, 2)]
+    single = [f"http://single.example.com/{word(k)}/1" for k in range(80)]
+    blocked = [f"http://{host}.example.com/de/{k}" for host in ("small", "large", "single") for k in range(100, 130)]
+    posts = [f"http://blog.com/post/{word(k)}" for k in range(40)]  # 26 start with a
+    pages = spark.createDataFrame(list(enumerate([*sections, *single, *blocked, *posts, "http://blog.com/about"])), "page_id int, url string")
+    got = [r.verdict for r in judge_urls(pages, rules).orderBy("page_id").collect()]
+    start = len(sections) + len(single)
+    named = {k for k, url in enumerate(sections + single) if "/de/" in url}
+    assert {v for k, v in enumerate(got[:start]) if k not in named} == {"allow"}
+    assert set(got[start:-1]) == {"block"} and got[-1] == "allow"
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CHUNK_ROWS", 100)
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 16)

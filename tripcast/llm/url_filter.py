@@ -1,7 +1,8 @@
 """URL filtering by host rules and by templates of each host's paths.
 
-A host's paths form a tree of segments. Segments that vary from page to page (numbers, and all
-children of a node with very many) become wildcards, so that pages of one kind share a template.
+A host's paths form a tree of segments. Segments that vary from page to page (numbers, and words
+below a node where most pages have one of their own) become wildcards, so that pages of one kind
+share a template. Segments that a rule names stay, as its pages say nothing about their siblings.
 Templates are then judged by the pages whose verdict is known: sibling branches whose shares of
 allowed pages do not differ significantly are judged together, and a branch is rejected when its
 smoothed share of allowed pages is low. All tree work runs on counts per template.
@@ -21,8 +22,7 @@ from tripcast.sources.tables import read_table
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
          ("allow", "org", "/fr/")]
 DEPTH = 3            # segments that templates tell apart; deeper ones are alike
-CHILDREN = 50        # a node with more children than this has variable segments below it
-SIGNIFICANT = 2.0    # standard errors by which a branch must differ from its siblings
+SIGNIFICANT = 2.0    # standard errors by which a share must differ from what is expected
 PRIOR_PAGES = 4.0    # weight of the even prior in the smoothed share
 LEAST_PURITY = 0.3   # templates with a smaller smoothed share of allowed pages are rejected
 
@@ -44,28 +44,44 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def _segments(path: Column) -> Column:
-    """The first segments of a path, those with digits as wildcards; the rest counts as one."""
+def named_segments(host: Column, path: Column, rules=RULES) -> Column:
+    """How many of a path's first segments stand whole in a rule for its host."""
+    starts = {(rule_host, rule_path[:k + 1]) for _, rule_host, rule_path in rules
+              for k, c in enumerate(rule_path) if k and c == "/"}
+    named = F.lit(0)
+    for rule_host, start in sorted(starts, key=lambda s: (s[1].count("/"), s)):
+        fits = ((host == rule_host) | host.endswith("." + rule_host)) & F.concat(path, F.lit("/")).startswith(start)
+        named = F.when(fits, start.count("/") - 1).otherwise(named)
+    return named
+
+
+def _segments(path: Column, named: Column) -> Column:
+    """The first segments of a path, unnamed ones with digits as wildcards; the rest counts as one."""
     parts = F.split(F.regexp_replace(path, "^/", ""), "/")
-    shaped = F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
+    shaped = F.transform(parts, lambda s, k: F.when((k >= named) & s.rlike("[0-9]"), F.lit("*")).otherwise(s))
     return F.when(F.size(parts) > DEPTH, F.concat(F.slice(shaped, 1, DEPTH), F.array(F.lit("**")))).otherwise(shaped)
 
 
 def judged_templates(paths: DataFrame) -> DataFrame:
-    """Purity of each host's templates from ``paths`` (host, segments, allowed, blocked).
+    """Purity of each host's templates from ``paths`` (host, segments, named, pages, allowed, blocked).
 
-    Returns host, segments and purity, the smoothed share of allowed pages.
+    Returns host, segments and purity, the smoothed share of allowed pages. The words below a node
+    vary if significantly more than half of the pages there have one that no other page has.
     """
     tree = paths.withColumn("template", F.col("segments"))
     for level in range(1, DEPTH + 1):
         parent = F.slice("template", 1, level - 1)
-        wide = tree.filter(F.size("template") >= level).groupBy("host", parent.alias("parent")) \
-            .agg(F.count_distinct(F.element_at("template", level)).alias("children")).filter(F.col("children") > CHILDREN)
-        below = (F.size("template") >= level) & F.col("children").isNotNull()
+        word = F.get("template", F.lit(level - 1))
+        free = (F.size("template") >= level) & (F.col("named") < level)
+        words = tree.filter(free & (word != "*")).groupBy("host", parent.alias("parent"), word.alias("word")) \
+            .agg(F.sum("pages").alias("pages"))
+        varied = words.groupBy("host", "parent").agg(F.count_if(F.col("pages") == 1).alias("single"), F.sum("pages").alias("all")) \
+            .filter(F.col("single") / F.col("all") - 0.5 > SIGNIFICANT * F.sqrt(0.25 / F.col("all"))) \
+            .select("host", "parent", F.lit(True).alias("varies"))
         general = F.concat(parent, F.array(F.lit("*")), F.slice("template", level + 1, DEPTH + 1))
-        tree = stored(tree.withColumn("parent", parent).join(wide, ["host", "parent"], "left")
-                      .withColumn("template", F.when(below, general).otherwise(F.col("template")))
-                      .drop("parent", "children"), "template_tree")
+        tree = stored(tree.withColumn("parent", parent).join(varied, ["host", "parent"], "left")
+                      .withColumn("template", F.when(free & F.col("varies"), general).otherwise(F.col("template")))
+                      .drop("parent", "varies"), "template_tree")
     branches = tree.groupBy("host", "template").agg(F.sum("allowed").alias("good"), F.sum("blocked").alias("bad")) \
         .withColumn("parent", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))))
     siblings = branches.groupBy("host", "parent").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
@@ -89,10 +105,12 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path")) \
         .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)) \
-        .withColumn("segments", _segments(F.col("path")))
+        .withColumn("named", named_segments(F.col("host"), F.col("path"), rules)) \
+        .withColumn("segments", _segments(F.col("path"), F.col("named")))
     known = F.col("found.verdict")
-    counts = stored(urls.groupBy("host", "segments").agg(F.count_if(known == "allow").alias("allowed"),
-                                                         F.count_if(known == "block").alias("blocked")), "templates")
+    counts = stored(urls.groupBy("host", "segments").agg(
+        F.max("named").alias("named"), F.count_distinct("path").alias("pages"),
+        F.count_if(known == "allow").alias("allowed"), F.count_if(known == "block").alias("blocked")), "templates")
     rejected = stored(judged_templates(counts).filter(F.col("purity") < LEAST_PURITY)
                       .select("host", "segments", F.lit(True).alias("rejected")), "rejected_templates")
     return urls.join(rejected, ["host", "segments"], "left").select(
