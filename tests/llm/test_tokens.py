@@ -128,3 +128,12 @@ def test_junk_is_rejected_and_clean_text_stays(spark, documents, words):
     assert len(ids & set(range(60))) >= 57
     assert {r.text for r in kept.filter("doc_id >= 200").collect()} == {None, ""}
     assert K.good_documents(documents([]), labels).count() == 0
+
+
+def test_a_few_toxic_words_reject_a_long_text(spark, documents, words):
+    clean = [(k, " ".join(words(k, 300))) for k in range(60)]
+    toxic = [(k, " ".join([*words(k, 150), "Zorgle", *words(-k, 150)])) for k in range(100, 130)]  # made-up insult
+    labels = spark.createDataFrame([*[(k, 1, 0) for k in range(40)], *[(k, 1, 1) for k in range(100, 120)]],
+                                   "doc_id bigint, quality int, toxic int")
+    ids = {r.doc_id for r in K.good_documents(documents([*clean, *toxic]), labels).collect()}
+    assert not ids & set(range(100, 130)) and len(ids) >= 57

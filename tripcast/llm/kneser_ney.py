@@ -4,8 +4,8 @@ The model predicts each byte of a text from the four before it. It is counted on
 texts and grows with them, so it is never held in one place: blocks of documents look up the
 n-grams they hold in shards of the model. A model knows the texts it was counted on too well to
 judge them, so texts are split into halves by their checksum, and each half is scored by the
-model of the other. A document is rejected when its perplexity exceeds what nearly all trusted
-documents of its language keep to.
+model of the other. A document is rejected when its perplexity, or the evidence of its words,
+exceeds what nearly all trusted documents of its language keep to.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.llm import wording
 from tripcast.llm.blocks import Blocks, key_hashes
 from tripcast.llm.rows import read_documents, stored
 from tripcast.sources.tables import read_table
 
 ORDER = 5               # bytes of the longest n-grams
-KEPT_SHARE = 0.999      # quantile of trusted perplexity up to which documents are kept
-MARGIN = 1.02           # by which that limit is raised
+KEPT_SHARE = 0.999      # quantile of trusted perplexity and evidence up to which documents are kept
+MARGIN = 1.02           # by which the limit of perplexity is raised
 BLOCK_ROWS = 8000       # the more texts a block holds, the more n-grams they have in common
 CHUNK_BYTES = 2**22     # of text handled at once; below 2**24
 
@@ -106,15 +107,28 @@ def _ask_labels(rows: pa.Table) -> np.ndarray:
     return np.sort(key_hashes(np.unique(_ids(rows))))
 
 
-def _trusted(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
-    """Which rows of a block the labels call good; never those without an id."""
-    out = np.zeros(rows.num_rows, bool)
+def _verdicts(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
+    """1 for rows of a block that the labels trust, -1 for those they reject, 0 for others and without an id."""
+    out = np.zeros(rows.num_rows, np.float32)
     known = rows.column("id").is_valid().to_numpy()
     if known.any():
-        out[known] = labels.view(np.float32)[np.searchsorted(_ask_labels(rows), key_hashes(_ids(rows)))] > 0
+        out[known] = labels.view(np.float32)[np.searchsorted(_ask_labels(rows), key_hashes(_ids(rows)))]
     return out
 
 
+def _trusted(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
+    return _verdicts(rows, labels) > 0
+
+
+def _ask_words(rows: pa.Table) -> np.ndarray:
+    return wording.asked(_texts(rows), _other_half(rows))
+
+
+def _count_words(rows: pa.Table, labels: np.ndarray) -> pa.Table:
+    verdicts = _verdicts(rows, labels)
+    return wording.count_texts(_texts(rows).filter(pa.array(verdicts != 0)), verdicts[verdicts != 0] > 0, 1 - _other_half(rows))
+
+
 def _count(rows: pa.Table, labels: np.ndarray) -> pa.Table:
     """How often each n-gram occurs in a block's trusted texts."""
     found = [distinct(g)[:2] for g, _ in ngrams(_texts(rows).filter(pa.array(_trusted(rows, labels))))]
@@ -175,42 +189,50 @@ def perplexities(rows: pa.Table, found: np.ndarray) -> pa.Array:
 
 
 class Judged:
-    """Documents scored by a model of those that ``labels`` calls good and not toxic."""
+    """Documents scored by a model of those that ``labels`` calls good and not toxic, and by the
+    words of those that it calls bad or toxic."""
 
     def __init__(self, docs: DataFrame, labels: DataFrame):
-        good = labels.filter("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL") \
-            .select(F.col("doc_id").cast("bigint").alias("key")).distinct().withColumn("good", F.lit(1).cast("float"))
+        verdict = F.when(F.expr("quality = 1 AND toxic = 0"), 1).when(F.expr("quality = 0 OR toxic = 1"), -1)
+        verdicts = labels.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("key")) \
+            .agg(F.max(verdict).cast("float").alias("verdict")).filter("verdict IS NOT NULL")
         self.blocks = Blocks(docs, keep_rows=True, rows=BLOCK_ROWS, halves=True)
-        trusted = self.blocks.look_up(_ask_labels, good)
+        trusted = self.blocks.look_up(_ask_labels, verdicts)
         counts = self.blocks.work(_count, "half int, gram bigint, n bigint", trusted)
         counts = stored(counts.groupBy("half", "gram").agg(F.sum("n").alias("n")), "ngrams")
         self.found = self.blocks.look_up(_ask_model, stored(model(counts), "model"))
+        self.words = self.blocks.look_up(_ask_words, wording.evidence_table(self.blocks.work(_count_words, wording.COUNTS, trusted)))
 
-        def score(rows: pa.Table, labels: np.ndarray, found: np.ndarray) -> pa.Table:
+        def score(rows: pa.Table, labels: np.ndarray, found: np.ndarray, words: np.ndarray) -> pa.Table:
             lang = pc.struct_field(rows.column("row").combine_chunks(), "lang").cast(pa.string()).fill_null("")
             return pa.table({"doc_id": rows.column("id"), "lang": lang, "perplexity": perplexities(rows, found),
+                             "evidence": wording.evidence(_texts(rows), _other_half(rows), words),
                              "trusted": pa.array(_trusted(rows, labels))})
 
-        self.scores = stored(self.blocks.work(score, "doc_id bigint, lang string, perplexity double, trusted boolean",
-                                              trusted, self.found), "perplexities")
-        limit = F.percentile_approx("perplexity", KEPT_SHARE, 100_000) * MARGIN
-        self.limits = stored(self.scores.filter("trusted").groupBy("lang").agg(limit.alias("limit")), "limits")
+        self.scores = stored(self.blocks.work(score, "doc_id bigint, lang string, perplexity double, evidence double, trusted boolean",
+                                              trusted, self.found, self.words), "perplexities")
+        highest = lambda score: F.percentile_approx(score, KEPT_SHARE, 100_000)
+        self.limits = stored(self.scores.filter("trusted").groupBy("lang").agg(
+            (highest("perplexity") * MARGIN).alias("limit"), highest("evidence").alias("evidence_limit")), "limits")
 
     def rows(self) -> DataFrame:
-        """All documents again as text, row (the other columns), lang and perplexity."""
+        """All documents again as text, row (the other columns), lang, perplexity and evidence."""
         schema = self.blocks.rows().schema["row"].dataType.simpleString()
 
-        def score(rows: pa.Table, found: np.ndarray) -> pa.Table:
+        def score(rows: pa.Table, found: np.ndarray, words: np.ndarray) -> pa.Table:
             lang = pc.struct_field(rows.column("row").combine_chunks(), "lang").cast(pa.string()).fill_null("")
             return pa.table({"text": rows.column("text"), "row": rows.column("row"), "lang": lang,
-                             "perplexity": perplexities(rows, found)})
+                             "perplexity": perplexities(rows, found),
+                             "evidence": wording.evidence(_texts(rows), _other_half(rows), words)})
 
-        return self.blocks.work(score, f"text string, row {schema}, lang string, perplexity double", self.found)
+        return self.blocks.work(score, f"text string, row {schema}, lang string, perplexity double, evidence double",
+                                self.found, self.words)
 
 
 def within_limit() -> Column:
     """Texts without perplexity, and languages without trusted text, give no reason to reject."""
-    return F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
+    return F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)) \
+        & F.coalesce(F.col("evidence") <= F.col("evidence_limit"), F.lit(True))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -225,8 +247,8 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def judged_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of all documents, their language's limit and whether they are kept."""
+    """Perplexity of all documents and evidence against them, their language's limits and whether they are kept."""
     judged = Judged(read_documents(spark, folder), read_table(spark, folder, "labels"))
     judged.blocks.remove()
     return judged.scores.join(judged.limits, "lang", "left") \
-        .select("doc_id", "lang", "perplexity", "limit", within_limit().alias("kept"))
+        .select("doc_id", "lang", "perplexity", "limit", "evidence", "evidence_limit", within_limit().alias("kept"))
