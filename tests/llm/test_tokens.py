@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tripcast.llm import kneser_ney as K
 from tripcast.llm.bpe import WordBpe, encode_texts
@@ -135,5 +136,6 @@ def test_a_few_toxic_words_reject_a_long_text(spark, documents, words):
     toxic = [(k, " ".join([*words(k, 150), "Zorgle", *words(-k, 150)])) for k in range(100, 130)]  # made-up insult
     labels = spark.createDataFrame([*[(k, 1, 0) for k in range(40)], *[(k, 1, 1) for k in range(100, 120)]],
                                    "doc_id bigint, quality int, toxic int")
-    ids = {r.doc_id for r in K.good_documents(documents([*clean, *toxic]), labels).collect()}
-    assert not ids & set(range(100, 130)) and len(ids) >= 57
+    docs = documents([*clean, *toxic]).withColumn("lang", F.expr("CASE WHEN doc_id % 60 >= 55 OR doc_id >= 125 THEN 'xx' ELSE lang END"))
+    ids = {r.doc_id for r in K.good_documents(docs, labels).collect()}  # no text in xx is trusted
+    assert not ids & set(range(100, 130)) and len(ids) >= 57 and set(range(55, 60)) <= ids

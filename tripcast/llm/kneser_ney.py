@@ -212,8 +212,11 @@ class Judged:
         self.scores = stored(self.blocks.work(score, "doc_id bigint, lang string, perplexity double, evidence double, trusted boolean",
                                               trusted, self.found, self.words), "perplexities")
         highest = lambda score: F.percentile_approx(score, KEPT_SHARE, 100_000)
-        self.limits = stored(self.scores.filter("trusted").groupBy("lang").agg(
-            (highest("perplexity") * MARGIN).alias("limit"), highest("evidence").alias("evidence_limit")), "limits")
+        trusted_scores = self.scores.filter("trusted")
+        own = trusted_scores.groupBy("lang").agg((highest("perplexity") * MARGIN).alias("limit"), highest("evidence").alias("own"))
+        every = trusted_scores.agg(highest("evidence").alias("every"))
+        self.limits = stored(self.scores.select("lang").distinct().join(own, "lang", "left").crossJoin(every)
+                             .select("lang", "limit", F.coalesce("own", "every").alias("evidence_limit")), "limits")
 
     def rows(self) -> DataFrame:
         """All documents again as text, row (the other columns), lang, perplexity and evidence."""
@@ -230,7 +233,11 @@ class Judged:
 
 
 def within_limit() -> Column:
-    """Texts without perplexity, and languages without trusted text, give no reason to reject."""
+    """Whether a text keeps to its limits; one without perplexity gives no reason to reject.
+
+    A language without trusted text has the evidence limit of all languages together, but none of
+    perplexity: clean text in a language that the model does not know reads as badly as junk.
+    """
     return F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)) \
         & F.coalesce(F.col("evidence") <= F.col("evidence_limit"), F.lit(True))
 
