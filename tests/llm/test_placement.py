@@ -60,6 +60,13 @@ def test_url_templates_do_not_depend_on_host_size(spark):
     assert set(got[start:-1]) == {"block"} and got[-1] == "allow"
 
 
+def test_url_templates_tell_deep_segments_apart(spark):
+    urls = [f"http://deep.com/a/b/c/{kind}/{k}" for kind in ("spam", "news") for k in range(10, 30)]
+    rules = [("block", "deep.com", f"/a/b/c/spam/{k}") for k in range(10, 26)]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block"] * 20 + ["allow"] * 20
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CHUNK_ROWS", 100)
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 16)

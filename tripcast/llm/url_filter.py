@@ -21,7 +21,6 @@ from tripcast.sources.tables import read_table
 # verdict, host and start of the path; a rule also holds for all subdomains
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
          ("allow", "org", "/fr/")]
-DEPTH = 3            # segments that templates tell apart; deeper ones are alike
 SIGNIFICANT = 2.0    # standard errors by which a share must differ from what is expected
 PRIOR_PAGES = 4.0    # weight of the even prior in the smoothed share
 LEAST_PURITY = 0.3   # templates with a smaller smoothed share of allowed pages are rejected
@@ -56,10 +55,9 @@ def named_segments(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def _segments(path: Column, named: Column) -> Column:
-    """The first segments of a path, unnamed ones with digits as wildcards; the rest counts as one."""
+    """All segments of a path, unnamed ones with digits as wildcards."""
     parts = F.split(F.regexp_replace(path, "^/", ""), "/")
-    shaped = F.transform(parts, lambda s, k: F.when((k >= named) & s.rlike("[0-9]"), F.lit("*")).otherwise(s))
-    return F.when(F.size(parts) > DEPTH, F.concat(F.slice(shaped, 1, DEPTH), F.array(F.lit("**")))).otherwise(shaped)
+    return F.transform(parts, lambda s, k: F.when((k >= named) & s.rlike("[0-9]"), F.lit("*")).otherwise(s))
 
 
 def judged_templates(paths: DataFrame) -> DataFrame:
@@ -69,16 +67,19 @@ def judged_templates(paths: DataFrame) -> DataFrame:
     vary if significantly more than half of the pages there have one that no other page has.
     """
     tree = paths.withColumn("template", F.col("segments"))
-    for level in range(1, DEPTH + 1):
+    deepest = tree.agg(F.max(F.size("template"))).first()[0] or 0
+    for level in range(1, deepest + 1):
         parent = F.slice("template", 1, level - 1)
         word = F.get("template", F.lit(level - 1))
         free = (F.size("template") >= level) & (F.col("named") < level)
         words = tree.filter(free & (word != "*")).groupBy("host", parent.alias("parent"), word.alias("word")) \
             .agg(F.sum("pages").alias("pages"))
-        varied = words.groupBy("host", "parent").agg(F.count_if(F.col("pages") == 1).alias("single"), F.sum("pages").alias("all")) \
+        varied = stored(words.groupBy("host", "parent").agg(F.count_if(F.col("pages") == 1).alias("single"), F.sum("pages").alias("all")) \
             .filter(F.col("single") / F.col("all") - 0.5 > SIGNIFICANT * F.sqrt(0.25 / F.col("all"))) \
-            .select("host", "parent", F.lit(True).alias("varies"))
-        general = F.concat(parent, F.array(F.lit("*")), F.slice("template", level + 1, DEPTH + 1))
+            .select("host", "parent", F.lit(True).alias("varies")), "varied_nodes")
+        if varied.isEmpty():
+            continue
+        general = F.concat(parent, F.array(F.lit("*")), F.slice("template", F.lit(level + 1), F.size("template")))
         tree = stored(tree.withColumn("parent", parent).join(varied, ["host", "parent"], "left")
                       .withColumn("template", F.when(free & F.col("varies"), general).otherwise(F.col("template")))
                       .drop("parent", "varies"), "template_tree")
