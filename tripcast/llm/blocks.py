@@ -12,19 +12,25 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.rows import stored, text_or_empty
 from tripcast.llm.words import mix
 from tripcast.workspace import remove_folder, temporary_folder
 
-BLOCK_ROWS = 1000
+BLOCK_BYTES = 2**21   # text in a block, as long as there are few shards
+BYTES_A_SHARD = 128   # text that a block holds for each shard at least, so that it sends each some hashes
+MOST_BYTES = 2**26    # text in a block in any case, but for a single longer one
 SHARD_BYTES = 48 * 2**20  # text whose hashes one shard gets
+ROW_BYTES = 100       # what a row weighs besides its text
 
 ANSWERS = "block bigint, shard int, packed binary"
 
@@ -32,26 +38,29 @@ Work = Callable[..., pa.Table]  # of a block's rows and its answers in each earl
 
 
 class Blocks:
-    """``docs`` with their texts, in blocks of neighbouring rows."""
+    """``docs`` with their texts, in blocks of neighbouring rows and about equal size."""
 
-    def __init__(self, docs: DataFrame, keep_rows: bool = False, rows: int = BLOCK_ROWS, halves: bool = False):
-        """``keep_rows`` also stores all other columns, as a struct named ``row``.
+    def __init__(self, docs: DataFrame, keep_rows: bool = False, block_bytes: int = BLOCK_BYTES, halves: bool = False,
+                 content: str = "text"):
+        """``content`` names the column that blocks ask about, a text or binary value.
 
-        With ``halves``, a block only holds texts whose checksum is even, or only odd ones, and
-        so is its own number.
+        ``keep_rows`` also stores all other columns, as a struct named ``row``. With ``halves``, a
+        block only holds texts whose checksum is even, or only odd ones, and so is its own number.
         """
         spark = docs.sparkSession
         self.spark, self.folder = spark, temporary_folder(spark, "blocks")
         self.table = f"blocks_{uuid.uuid4().hex}"
-        row = [F.struct("*").dropFields("text").alias("row")] if keep_rows and len(docs.columns) > 1 else []
-        columns = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_or_empty().alias("text"), *row)
+        row = [F.struct("*").dropFields(content).alias("row")] if keep_rows and len(docs.columns) > 1 else []
+        value = F.coalesce(content, F.lit(b"")) if docs.schema[content].dataType.typeName() == "binary" else text_or_empty(content)
+        half = F.crc32(value.cast("binary")) % 2 if halves else F.lit(0)
+        columns = docs.select(F.col("doc_id").cast("bigint").alias("id"), value.alias(content), half.cast("bigint").alias("block"), *row)
+        sizes = columns.agg(F.sum(F.octet_length(content)).alias("all"), F.max(F.octet_length(content)).alias("longest")).first()
         self.buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
-        block = F.floor(F.monotonically_increasing_id() / rows)
-        columns.withColumn("block", 2 * block + F.crc32(F.encode("text", "UTF-8")) % 2 if halves else block) \
-            .write.format("parquet").option("compression", "zstd").option("path", f"{self.folder}/rows") \
-            .bucketBy(self.buckets, "block").saveAsTable(self.table)
-        size = spark.table(self.table).agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        self.shards = max(self.buckets, -(-size // SHARD_BYTES))
+        self.shards = max(self.buckets, -(-(sizes["all"] or 0) // SHARD_BYTES))
+        with small_batches(spark, sizes["longest"] or 0):
+            numbered(columns, content, min(max(block_bytes, BYTES_A_SHARD * self.shards), MOST_BYTES)) \
+                .write.format("parquet").option("compression", "zstd").option("path", f"{self.folder}/rows") \
+                .bucketBy(self.buckets, "block").saveAsTable(self.table)
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
@@ -71,12 +80,13 @@ class Blocks:
         return stored(self._sent(question, earlier).groupBy("shard").applyInArrow(reply, ANSWERS), "answers")
 
     def look_up(self, keys: Callable[..., np.ndarray], table: DataFrame, *earlier: DataFrame) -> DataFrame:
-        """Each block's rows of ``table``, which has a bigint ``key`` without repeats and float columns.
+        """Each block's rows of ``table``: a bigint ``key`` without repeats and columns all float or all bigint.
 
         ``keys(rows, *earlier answers)`` gives a block's distinct keys as ``key_hashes``, ascending.
-        The stored answer holds the float columns for each of them, zeros where the key is missing.
+        The stored answer holds the other columns for each of them, zeros where the key is missing.
         """
         shards, names = self.shards, [c for c in table.columns if c != "key"]
+        kind = table.schema[names[0]].dataType.simpleString()
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -89,7 +99,7 @@ class Blocks:
             if not sent.num_rows:
                 return packed(sent, [], np.empty(0))
             sizes, (asked,) = unpacked(sent)
-            values = np.zeros((len(asked), len(names)), np.float32)
+            values = np.zeros((len(asked), len(names)), np.float32 if kind == "float" else np.int64)
             if found.num_rows:
                 known = found.column("hash").to_numpy().view(np.uint64)
                 order = np.argsort(known)
@@ -100,7 +110,7 @@ class Blocks:
                     values[hit, k] = found.column(name).to_numpy()[order][at[hit]]
             return packed(sent, sizes, values)
 
-        dealt = table.mapInArrow(deal, "shard int, hash bigint" + "".join(f", {c} float" for c in names))
+        dealt = table.mapInArrow(deal, "shard int, hash bigint" + "".join(f", {c} {kind}" for c in names))
         sent = self._sent(lambda *x: [keys(*x)], earlier)
         return stored(sent.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(reply, ANSWERS), "answers")
 
@@ -142,6 +152,41 @@ class Blocks:
         remove_folder(self.spark, self.folder)
 
 
+def numbered(rows: DataFrame, content: str, most: int) -> DataFrame:
+    """``rows`` whose ``block``, 0 or 1, becomes the number of a block of that half.
+
+    A block takes the neighbours of its half in one partition until it holds ``most`` bytes.
+    """
+    names = rows.columns
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, filled = TaskContext.get().partitionId() << 33, [0, 0]
+        for batch in batches:
+            size = pc.binary_length(batch.column(names.index(content))).to_numpy() + ROW_BYTES
+            half = batch.column(names.index("block")).to_numpy()
+            block = first + half
+            for h in (0, 1):
+                own = half == h
+                end = filled[h] + np.cumsum(size[own], dtype=np.int64)
+                block[own] += 2 * ((end - size[own]) // most)
+                filled[h] = int(end[-1]) if len(end) else filled[h]
+            yield pa.RecordBatch.from_arrays([pa.array(block) if c == "block" else batch.column(k) for k, c in enumerate(names)], names=names)
+
+    return rows.mapInArrow(number, rows.schema)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, longest: int) -> Iterator[None]:
+    """Meanwhile, Arrow batches of rows with values of up to ``longest`` bytes stay below ``MOST_BYTES``."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(1, min(int(before) if int(before) > 0 else 10_000, MOST_BYTES // max(longest, 1)))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def unpacked(sent: pa.Table) -> tuple[list[int], list[np.ndarray]]:
     """Number of entries of each block, and the arrays of all blocks one after the other."""
     types = sent.column("types")[0].as_py()

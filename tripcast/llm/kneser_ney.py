@@ -26,7 +26,8 @@ from tripcast.sources.tables import read_table
 ORDER = 5               # bytes of the longest n-grams
 KEPT_SHARE = 0.999      # quantile of trusted perplexity and evidence up to which documents are kept
 MARGIN = 1.02           # by which the limit of perplexity is raised
-BLOCK_ROWS = 8000       # the more texts a block holds, the more n-grams they have in common
+BLOCK_BYTES = 2**25     # the more text a block holds, the more n-grams it has in common
+TRUSTED, REJECTED, SAMPLED = 1, -1, -2  # verdicts of labels; a sampled text is rejected, and its words are looked at
 CHUNK_BYTES = 2**22     # of text handled at once; below 2**24
 
 
@@ -108,7 +109,7 @@ def _ask_labels(rows: pa.Table) -> np.ndarray:
 
 
 def _verdicts(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
-    """1 for rows of a block that the labels trust, -1 for those they reject, 0 for others and without an id."""
+    """TRUSTED, REJECTED or SAMPLED for rows of a block that have a label, 0 for others and without an id."""
     out = np.zeros(rows.num_rows, np.float32)
     known = rows.column("id").is_valid().to_numpy()
     if known.any():
@@ -120,15 +121,6 @@ def _trusted(rows: pa.Table, labels: np.ndarray) -> np.ndarray:
     return _verdicts(rows, labels) > 0
 
 
-def _ask_words(rows: pa.Table) -> np.ndarray:
-    return wording.asked(_texts(rows), _other_half(rows))
-
-
-def _count_words(rows: pa.Table, labels: np.ndarray) -> pa.Table:
-    verdicts = _verdicts(rows, labels)
-    return wording.count_texts(_texts(rows).filter(pa.array(verdicts != 0)), verdicts[verdicts != 0] > 0, 1 - _other_half(rows))
-
-
 def _count(rows: pa.Table, labels: np.ndarray) -> pa.Table:
     """How often each n-gram occurs in a block's trusted texts."""
     found = [distinct(g)[:2] for g, _ in ngrams(_texts(rows).filter(pa.array(_trusted(rows, labels))))]
@@ -188,48 +180,65 @@ def perplexities(rows: pa.Table, found: np.ndarray) -> pa.Array:
     return pa.array(np.exp(-total / np.maximum(length, 1)), mask=length == 0)
 
 
+def label_verdicts(labels: DataFrame) -> DataFrame:
+    """key (a document id) and verdict of ``labels``: documents called good and not toxic are trusted,
+    those called bad or toxic rejected. Of repeated ids, one trusted row is enough."""
+    verdict = F.when(F.expr("quality = 1 AND toxic = 0"), TRUSTED).when(F.expr("quality = 0 OR toxic = 1"), REJECTED)
+    verdicts = stored(labels.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("key"))
+                      .agg(F.max(verdict).cast("float").alias("verdict")).filter("verdict IS NOT NULL"), "verdicts")
+    draw = F.xxhash64("key")
+    sampled = verdicts.filter(F.col("verdict") == REJECTED).select(draw.alias("draw")).orderBy("draw").limit(wording.FIT_TEXTS)
+    last = sampled.agg(F.max("draw")).first()[0] or 0
+    return verdicts.withColumn("verdict", F.when((F.col("verdict") == REJECTED) & (draw <= last), float(SAMPLED))
+                               .otherwise(F.col("verdict")).cast("float"))
+
+
 class Judged:
-    """Documents scored by a model of those that ``labels`` calls good and not toxic, and by the
-    words of those that it calls bad or toxic."""
-
-    def __init__(self, docs: DataFrame, labels: DataFrame):
-        verdict = F.when(F.expr("quality = 1 AND toxic = 0"), 1).when(F.expr("quality = 0 OR toxic = 1"), -1)
-        verdicts = labels.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("key")) \
-            .agg(F.max(verdict).cast("float").alias("verdict")).filter("verdict IS NOT NULL")
-        self.blocks = Blocks(docs, keep_rows=True, rows=BLOCK_ROWS, halves=True)
-        trusted = self.blocks.look_up(_ask_labels, verdicts)
-        counts = self.blocks.work(_count, "half int, gram bigint, n bigint", trusted)
+    """Documents scored by a model of those that ``labels`` trusts, and by the words of those that it rejects."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, keep_rows: bool = False):
+        self.blocks = Blocks(docs.select("doc_id", "lang", "text") if not keep_rows else docs, keep_rows=True,
+                             block_bytes=BLOCK_BYTES, halves=True)
+        verdicts = self.blocks.look_up(_ask_labels, label_verdicts(labels))
+        counts = self.blocks.work(_count, "half int, gram bigint, n bigint", verdicts)
         counts = stored(counts.groupBy("half", "gram").agg(F.sum("n").alias("n")), "ngrams")
-        self.found = self.blocks.look_up(_ask_model, stored(model(counts), "model"))
-        self.words = self.blocks.look_up(_ask_words, wording.evidence_table(self.blocks.work(_count_words, wording.COUNTS, trusted)))
+        found = self.blocks.look_up(_ask_model, stored(model(counts), "model"))
+        evidence = self._evidence(verdicts)
 
-        def score(rows: pa.Table, labels: np.ndarray, found: np.ndarray, words: np.ndarray) -> pa.Table:
+        def score(rows: pa.Table, labels: np.ndarray, found: np.ndarray) -> pa.Table:
             lang = pc.struct_field(rows.column("row").combine_chunks(), "lang").cast(pa.string()).fill_null("")
-            return pa.table({"doc_id": rows.column("id"), "lang": lang, "perplexity": perplexities(rows, found),
-                             "evidence": wording.evidence(_texts(rows), _other_half(rows), words),
+            return pa.table({"block": rows.column("block"), "place": np.arange(rows.num_rows, dtype=np.int32),
+                             "doc_id": rows.column("id"), "lang": lang, "perplexity": perplexities(rows, found),
+                             "evidence": evidence.against(_texts(rows), _other_half(rows)),
                              "trusted": pa.array(_trusted(rows, labels))})
 
-        self.scores = stored(self.blocks.work(score, "doc_id bigint, lang string, perplexity double, evidence double, trusted boolean",
-                                              trusted, self.found, self.words), "perplexities")
+        schema = "block bigint, place int, doc_id bigint, lang string, perplexity double, evidence double, trusted boolean"
+        scores = stored(self.blocks.work(score, schema, verdicts, found), "perplexities")
         highest = lambda score: F.percentile_approx(score, KEPT_SHARE, 100_000)
-        trusted_scores = self.scores.filter("trusted")
-        own = trusted_scores.groupBy("lang").agg((highest("perplexity") * MARGIN).alias("limit"), highest("evidence").alias("own"))
-        every = trusted_scores.agg(highest("evidence").alias("every"))
-        self.limits = stored(self.scores.select("lang").distinct().join(own, "lang", "left").crossJoin(every)
-                             .select("lang", "limit", F.coalesce("own", "every").alias("evidence_limit")), "limits")
-
-    def rows(self) -> DataFrame:
-        """All documents again as text, row (the other columns), lang, perplexity and evidence."""
+        own = scores.filter("trusted").groupBy("lang").agg((highest("perplexity") * MARGIN).alias("limit"), highest("evidence").alias("own"))
+        every = scores.filter("trusted").agg(highest("evidence").alias("every"))
+        limits = stored(scores.select("lang").distinct().join(own, "lang", "left").crossJoin(every)
+                        .select("lang", "limit", F.coalesce("own", "every").alias("evidence_limit")), "limits")
+        self.scores = scores.join(limits, "lang", "left").withColumn("kept", within_limit())
+
+    def _evidence(self, verdicts: DataFrame) -> wording.Evidence:
+        def count(verdict: int, known: np.ndarray | None = None) -> DataFrame:
+            def own(rows: pa.Table, labels: np.ndarray) -> pa.Table:
+                return wording.count_texts(_texts(rows).filter(pa.array(_verdicts(rows, labels) == verdict)), 1 - _other_half(rows), known)
+            return self.blocks.work(own, wording.COUNTS, verdicts)
+
+        keys, bad, all_bad = wording.candidates(count(SAMPLED))
+        return wording.evidence(keys, bad, all_bad, count(TRUSTED, keys))
+
+    def kept_rows(self) -> DataFrame:
+        """text and row (the other columns) of the documents that are not rejected."""
+        flags = self.scores.select("block", F.col("place").alias("shard"), F.when(F.col("kept"), F.lit(b"\x01")).otherwise(F.lit(b"\x00")).alias("packed"))
         schema = self.blocks.rows().schema["row"].dataType.simpleString()
 
-        def score(rows: pa.Table, found: np.ndarray, words: np.ndarray) -> pa.Table:
-            lang = pc.struct_field(rows.column("row").combine_chunks(), "lang").cast(pa.string()).fill_null("")
-            return pa.table({"text": rows.column("text"), "row": rows.column("row"), "lang": lang,
-                             "perplexity": perplexities(rows, found),
-                             "evidence": wording.evidence(_texts(rows), _other_half(rows), words)})
+        def keep(rows: pa.Table, kept: np.ndarray) -> pa.Table:
+            return rows.select(["text", "row"]).filter(pa.array(kept == 1))
 
-        return self.blocks.work(score, f"text string, row {schema}, lang string, perplexity double, evidence double",
-                                self.found, self.words)
+        return self.blocks.work(keep, f"text string, row {schema}", flags)
 
 
 def within_limit() -> Column:
@@ -247,8 +256,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Every row is judged by its own text, repeated or not. Null and empty texts stay.
     """
-    judged = Judged(docs.filter("text IS NOT NULL"), labels)
-    kept = judged.rows().join(judged.limits, "lang", "left").filter(within_limit())
+    kept = Judged(docs.filter("text IS NOT NULL"), labels, keep_rows=True).kept_rows()
     kept = kept.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
     return kept.unionAll(docs.filter("text IS NULL"))
 
@@ -257,5 +265,4 @@ def judged_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of all documents and evidence against them, their language's limits and whether they are kept."""
     judged = Judged(read_documents(spark, folder), read_table(spark, folder, "labels"))
     judged.blocks.remove()
-    return judged.scores.join(judged.limits, "lang", "left") \
-        .select("doc_id", "lang", "perplexity", "limit", "evidence", "evidence_limit", within_limit().alias("kept"))
+    return judged.scores.select("doc_id", "lang", "perplexity", "limit", "evidence", "evidence_limit", "kept")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Words are what stands between these: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -26,6 +28,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def text_slices(texts: pa.Array, most: int = 2**22) -> Iterator[tuple[int, pa.Array]]:
+    """``texts`` in runs of about ``most`` bytes, with the place of each run's first text."""
+    if len(texts):
+        end = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(end // most, prepend=-1)).tolist()
+        for a, b in zip(starts, [*starts[1:], len(texts)]):
+            yield a, texts.slice(a, b - a)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, _BASES[base])
     out[:1] = 1
