@@ -13,9 +13,7 @@ then look up the pairs they hold, so no task needs the table of all pairs.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +26,6 @@ from tripcast.llm.rows import read_documents, stored, text_or_empty
 from tripcast.llm.words import text_slices
 
 PIECE_ENDS = 2**17    # token ends of both sides that are merged at once
-CACHED_WORDS = 300_000
 BLOCK_BYTES = 2**23   # links in a block
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"  # stands for a space in pieces
 
@@ -38,12 +35,9 @@ ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigin
 class Tokenizers:
     """A byte-level tokenizer A and a piece tokenizer B, both for a text with a space before it.
 
-    Neither has tokens that reach over a single space between visible characters, so the ids of
-    each word are remembered. Texts with other spaces are encoded as a whole.
+    Either may have up to 65,536 tokens.
     """
 
-    OTHER_SPACES = re.compile(r"\s | \s|^ | $")
-
     def __init__(self, ranks_file: str, piece_file: str):
         import sentencepiece
         import tiktoken
@@ -52,31 +46,20 @@ class Tokenizers:
         ranks = load_tiktoken_bpe(ranks_file)
         self.plain = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-        texts = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
-        self.bytes_a = {i: token for token, i in ranks.items()}
-        self.bytes_b = [bytes([int(t[3:5], 16)]) if self.pieces.is_byte(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
-        self.length_a = np.zeros(max(self.bytes_a) + 1, np.int64)
-        self.length_a[list(self.bytes_a)] = [len(b) for b in self.bytes_a.values()]
-        self.length_b = np.array([len(b) for b in self.bytes_b])
-        self.word_a, self.word_b = lru_cache(CACHED_WORDS)(self.encode_a), lru_cache(CACHED_WORDS)(self.encode_b)
-
-    def encode_a(self, text: str) -> bytes:
-        return np.array(self.plain.encode_ordinary(" " + text), np.int32).tobytes()
-
-    def encode_b(self, text: str) -> bytes:
-        return np.array(self.pieces.encode(text), np.int32).tobytes()
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both; none if the text is empty or the pieces of B don't spell it."""
-        if self.OTHER_SPACES.search(text):
-            spelled = self.encode_a(text), self.encode_b(text)
-        else:
-            words = text.split(" ")
-            spelled = b"".join(map(self.word_a, words)), b"".join(map(self.word_b, words))
-        a, b = (np.frombuffer(ids, np.int32) for ids in spelled)
-        if text and b"".join(map(self.bytes_b.__getitem__, b.tolist())) == b" " + text.encode():
-            return a, b
-        return a[:0], b[:0]
+        pieces = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.length_a, self.length_b = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(b) for b in self.bytes_b])
+        self.length_a[list(ranks.values())] = [len(token) for token in ranks]
+        decimals = [str(i).encode() for i in range(max(len(self.length_a), len(pieces)))]
+        self.decimals = np.array(decimals).view(np.uint8).reshape(len(decimals), -1)  # filled up with zeros
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids of both for each text; none if it is empty or the pieces of B don't spell it."""
+        none, out = np.empty(0, np.int32), []
+        for text, b in zip(texts, self.pieces.encode(texts, num_threads=1)):
+            same = text and b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode()
+            out.append((np.array(self.plain.encode_ordinary(" " + text), np.int32), np.array(b, np.int32)) if same else (none, none))
+        return out
 
 
 def diagonal_cuts(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -117,31 +100,32 @@ def aligned(a: np.ndarray, b: np.ndarray, size: int = PIECE_ENDS) -> tuple[np.nd
     return tuple(np.concatenate([np.empty((0, 2), np.int64), *x]) for x in (zip(*parts) if parts else ((), ())))
 
 
-def spelled_groups(a: np.ndarray, b: np.ndarray, groups: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """All groups as ``a1,a2|b1;`` and where in this text each group ends."""
-    digits = len(str(max(a.max(initial=0), b.max(initial=0))))
+def spelled_groups(a: np.ndarray, b: np.ndarray, groups: np.ndarray, decimals: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All groups as ``a1,a2|b1;`` and where in this text each group ends.
+
+    ``decimals`` has the digits of every id, filled up with zeros.
+    """
     sizes = np.diff(groups, axis=0, prepend=0)
-    shown = np.zeros((len(a) + len(b), digits + 1), np.uint8)
-    order = np.concatenate([np.arange(len(a)) + np.repeat(groups[:, 1] - sizes[:, 1], sizes[:, 0]),
-                            np.arange(len(b)) + np.repeat(groups[:, 0], sizes[:, 1])])
-    ids = np.empty(len(order), np.int64)
-    ids[order] = np.concatenate([a, b])
-    for k in range(digits):
-        rest = ids // 10**k
-        shown[:, digits - 1 - k] = np.where((rest > 0) | (k == 0), rest % 10 + ord("0"), 0)
-    shown[:, digits] = ord(",")
-    shown[groups.sum(1) - sizes[:, 1] - 1, digits] = ord("|")
-    shown[groups.sum(1) - 1, digits] = ord(";")
-    return shown[shown > 0].tobytes(), np.cumsum((shown > 0).sum(1))[groups.sum(1) - 1]
+    stop = groups.sum(1)
+    ids = np.empty(len(a) + len(b), np.int32)
+    ids[np.arange(len(a)) + np.repeat(groups[:, 1] - sizes[:, 1], sizes[:, 0])] = a
+    ids[np.arange(len(b)) + np.repeat(groups[:, 0], sizes[:, 1])] = b
+    shown = np.empty((len(ids), decimals.shape[1] + 1), np.uint8)
+    shown[:, :-1] = decimals[ids]
+    shown[:, -1] = ord(",")
+    shown[stop - sizes[:, 1] - 1, -1] = ord("|")
+    shown[stop - 1, -1] = ord(";")
+    length = (decimals > 0).sum(1)[ids] + 1
+    return shown[shown > 0].tobytes(), np.cumsum(length)[stop - 1]
 
 
 def align_texts(texts: list[str], tokenizers: Tokenizers) -> Iterator[tuple[int, int, int, int, str, bytes]]:
-    """n_a, n_b, n_groups, n_links, groups_sha256 and linked pairs (packed 64-bit) of each text."""
-    encoded = [tokenizers.encode(text) for text in texts]
+    """n_a, n_b, n_groups, n_links, groups_sha256 and linked pairs (16 bits for each id) of each text."""
+    encoded = tokenizers.encode(texts)
     a, b = (np.concatenate([np.empty(0, np.int32), *ids]) for ids in zip(*encoded))
     links, groups = aligned(np.cumsum(tokenizers.length_a[a]), np.cumsum(tokenizers.length_b[b]))
-    pairs = a[links[:, 0]].astype(np.int64) << 32 | b[links[:, 1]]
-    spelled, stops = spelled_groups(a, b, groups)
+    pairs = a[links[:, 0]].astype(np.uint32) << 16 | b[links[:, 1]].astype(np.uint32)
+    spelled, stops = spelled_groups(a, b, groups, tokenizers.decimals)
     n_a, n_b = (np.array([len(ids) for ids in side]) for side in zip(*encoded))
     last_a = np.cumsum(n_a)  # a text's last byte ends a token of both
     group, link = np.searchsorted(groups[:, 0], last_a, "right"), np.searchsorted(links[:, 0], last_a)
@@ -173,7 +157,7 @@ def aligned_documents(docs: DataFrame, ranks_file: str, piece_file: str) -> Data
 def _links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All linked pairs of a block, and the number of each one's row."""
     links = rows.column("links").to_pylist()
-    return np.frombuffer(b"".join(links), np.int64), np.repeat(np.arange(len(links)), [len(x) // 8 for x in links])
+    return np.frombuffer(b"".join(links), np.uint32).astype(np.int64), np.repeat(np.arange(len(links)), [len(x) // 4 for x in links])
 
 
 def _count(rows: pa.Table) -> pa.Table:
@@ -196,9 +180,10 @@ def pair_support(docs: DataFrame, ranks_file: str, piece_file: str) -> DataFrame
     n_best counts the links whose pair no other token of B exceeds for its token of A, by the
     number of documents that link them; count_sum adds these numbers up over all links.
     """
-    blocks = Blocks(aligned_documents(docs, ranks_file, piece_file), keep_rows=True, block_bytes=BLOCK_BYTES, content="links")
+    linked = stored(aligned_documents(docs, ranks_file, piece_file), "links")
+    blocks = Blocks(linked, keep_rows=True, block_bytes=BLOCK_BYTES, content="links")
     counts = stored(blocks.work(_count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "pair_counts")
-    token = F.shiftright("key", 32)
+    token = F.shiftright("key", 16)
     highest = counts.groupBy(token.alias("a")).agg(F.max("n").alias("most"))
     best = counts.join(highest, token == F.col("a")).select("key", "n", (F.col("n") == F.col("most")).cast("bigint").alias("best"))
     found = blocks.look_up(_ask, best)
