@@ -544,15 +544,18 @@ def tune_on_validation_month(spark: SparkSession, folder: str, month: dt.date =
 
 
 def compare_train_windows(spark: SparkSession, folder: str, lengths=(3, 6, 9, 12)) -> DataFrame:
-    """Backtest 2024 with training windows of 3, 6, 9 and 12 months."""
-    from tripcast.plans import training
-    layers = Layers(spark, folder, "windows", keep=True)
-    first, last = _month(BACKTEST_MONTHS[0]), _month(BACKTEST_MONTHS[1])
-    folds = [f for w in lengths for f in training.monthly_folds(first, last, w, prefix=f"w{w:02d}")]
-    res = training.walk_forward(spark, layers.complete(), layers.path("windows"), folds)
-    return res.metrics.select(
-        F.regexp_extract("run_name", r"^w(\d+)_", 1).cast("int").alias("train_months"),
-        "test_month", "n_train", "n_test", "mae", "rmse", "r2")
+    """Backtest 2024 with training windows of 3, 6, 9 and 12 months, all fitted in step."""
+    from tripcast.operators.boosting import TrainWindow, WindowModels
+    rows = Layers(spark, folder, "windows").complete()
+    first, last = (m.year * 12 + m.month for m in map(_month, BACKTEST_MONTHS))
+    tested = [(length, month) for length in lengths for month in range(first, last + 1)]
+    models = WindowModels(rows, FE.LABEL, "pickup_date", FE.NUMERIC_FEATURES, FE.CATEGORICAL_FEATURES,
+                          F.xxhash64(*_trip_columns(rows)), [TrainWindow(month - length, month) for length, month in tested])
+    results = [(length, f"{(month - 1) // 12}-{(month - 1) % 12 + 1:02d}", *accuracy)
+               for (length, month), accuracy in zip(tested, models.accuracy()) if accuracy[0] and accuracy[1]]
+    models.release()
+    return spark.createDataFrame(results, "train_months int, test_month string, n_train bigint, n_test bigint, "
+                                          "mae double, rmse double, r2 double")
 
 
 def december_last_year(spark: SparkSession, folder: str) -> DataFrame:
