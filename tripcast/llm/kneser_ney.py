@@ -169,11 +169,11 @@ def log_chances(grams: np.ndarray, half: int, found: np.ndarray) -> np.ndarray:
 
 def perplexities(rows: pa.Table, found: np.ndarray) -> pa.Array:
     """Perplexity of each text of a block; null for an empty one."""
-    grams = _block_grams(rows)
+    chunks = [(*distinct(chunk)[::2], bounds) for chunk, bounds in ngrams(_texts(rows))]
+    grams = np.unique(np.concatenate([np.empty(0, np.int64), *(own for own, _, _ in chunks)]))
     chance = log_chances(grams, _other_half(rows), found)
     total, length = np.zeros(rows.num_rows), np.zeros(rows.num_rows)
-    for chunk, bounds in ngrams(_texts(rows)):
-        own, _, number = distinct(chunk)
+    for own, number, bounds in chunks:
         sums = np.concatenate([[0.0], np.cumsum(chance[np.searchsorted(grams, own)][number])])
         total += np.diff(sums[bounds])
         length += np.diff(bounds)
