@@ -23,6 +23,7 @@ from tripcast.plans import build as B
 from tripcast.plans import tables as TB
 from tripcast.plans.layers import Layers
 from tripcast.sources import landing, tables as T, trips as S
+from tripcast.sources.calendar import monday_first
 from tripcast.sources import weather as WS
 from tripcast.workspace import new_run_folder
 
@@ -291,6 +292,11 @@ def weather_features(spark: SparkSession, folder: str) -> DataFrame:
     return TB.publish(spark, "weather_features", layers.path("weather"))
 
 
+def flat_weather_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The unique hourly weather table from flat monthly files instead of documents."""
+    return WO.weather_features(WS.flat_weather(T.read_table(spark, folder, T.WEATHER_FLAT)))
+
+
 def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all weather documents into a store keyed on (date, hour, borough).
 
@@ -337,6 +343,16 @@ def trip_features(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder, "features").features().drop(B.PICKUP_MONTH)
 
 
+def trip_features_office_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip feature table with the fleet office's own calendar and the flat weather files.
+
+    A day that the calendar lacks leaves its trips without calendar features.
+    """
+    calendar = cal.trip_calendar(monday_first(T.read_table(spark, folder, T.DAILY_CALENDAR)))
+    layers = Layers(spark, folder, "office-features", calendar=calendar, weather=flat_weather_features(spark, folder))
+    return layers.features().drop(B.PICKUP_MONTH)
+
+
 def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows the models can use: label, all model inputs, pickup date and both
     zones present."""
@@ -665,7 +681,7 @@ def sampled_build(spark: SparkSession, folder: str, first: str, last: str, first
     backfill_months(spark, folder, first, last, store, runs=1)
     trips = cleaning.with_speed_flag(spark.read.parquet(store)).select(*B.SILVER_COLUMNS)
     layers = Layers(spark, folder, "sampled-build", keep=True, silver=trips)
-    folds = training.monthly_folds(_month(first_test), _month(last), learner={"categories": "alphabetAsc"}, prefix=prefix)
+    folds = training.monthly_folds(_month(first_test), _month(last), learner={"categories": training.SORTED}, prefix=prefix)
     res = training.walk_forward(spark, layers.complete(), layers.path("backtest"), folds)
     if "train_start" not in res.metrics_log.columns:  # no month had training rows
         return spark.createDataFrame([], "test_month string, train_start string, train_end string, run_name string, "

@@ -16,15 +16,14 @@ from tripcast.workspace import new_run_folder, temporary_folder
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, folder: str, name: str = "run", keep: bool = False,
-                 silver: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, name: str = "run", keep: bool = False, **ready: DataFrame):
         """``keep`` leaves the run's folder in place when the application ends, for runs whose
-        tables, logs or models are results. ``silver`` gives trips to build on instead of all
-        valid ones."""
+        tables, logs or models are results. ``ready`` gives layers to build on by their names, such
+        as ``silver`` for other trips than all valid ones, or a ready-made ``calendar``."""
         self.spark = spark
         self.folder = folder
         self.root = (new_run_folder if keep else temporary_folder)(spark, name)
-        self._done: dict[str, DataFrame] = {} if silver is None else {"silver": silver}
+        self._done: dict[str, DataFrame] = dict(ready)
 
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"

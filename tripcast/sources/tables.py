@@ -8,7 +8,9 @@ TRIPS = "taxi_trips"
 TRIPS_LEGACY = "taxi_trips_legacy"
 ZONES = "taxi_zones"
 WEATHER_DOCS = "weather_docs"
+WEATHER_FLAT = "weather_flat"
 HOLIDAYS = "holiday_list"
+DAILY_CALENDAR = "daily_calendar"
 LANDED_FILES = "landed_files"
 TRACKING_RUNS = "tracking_runs"
 BOOSTER_SCORES = "booster_scores"

@@ -18,13 +18,15 @@ missing or NaN value means:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcast.sources.tables import TRIPS, TRIPS_LEGACY, read_table
+from tripcast.sources.tables import TRIPS, TRIPS_LEGACY, read_table, table_path
 
 # The canonical trip columns, in order, with their Spark types.
 TRIP_COLUMNS: list[tuple[str, T.DataType]] = [
@@ -63,6 +65,8 @@ CONGESTION_ZONE_FEE = "cbd_congestion_fee"
 PROFILES = ("bronze", "lean", "trusted")
 
 # Delivered trip files are named yellow_tripdata_YYYY-MM.parquet.
+TRIP_FILE_GLOB = "yellow_tripdata_????-??.parquet"
+FOOTERS_AT_ONCE = 8
 TRIP_FILE_PATTERN = r"^yellow_tripdata_(\d{4})-(\d{2})\.parquet$"
 
 
@@ -98,21 +102,40 @@ def union_layouts(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def read_trip_layouts(spark: SparkSession, paths: Iterable[str], profile: str = "trusted",
-                      keep_extra: Iterable[str] = ()) -> DataFrame:
-    """Read trip files given as paths, one physical layout per path, and conform them."""
-    return union_layouts(
-        conform_layout(spark.read.parquet(p), profile, keep_extra) for p in paths
-    )
+def delivered_trips(spark: SparkSession, folder: str, profile: str = "trusted", keep_extra: Iterable[str] = ()) -> DataFrame:
+    """All monthly trip files in ``folder`` as delivered, whatever their layouts.
+
+    Spark reads the files' footers in tasks, a few files at a time; files with the same columns and
+    types are then read together, so the plan grows with the layouts and not with the months. The
+    files name themselves: ``source_file`` is the name of the file that a trip was read from. Other
+    files in the folder are passed over; a folder without trip files gives no trips.
+    """
+    files = spark.read.schema(TRIP_SCHEMA).option("pathGlobFilter", TRIP_FILE_GLOB).parquet(folder).inputFiles()
+    paths = sorted(map(unquote, files))
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = pool.map(lambda path: spark.read.parquet(path).schema, paths)
+    layouts: dict[str, list[str]] = {}
+    for path, schema in zip(paths, schemas):
+        layouts.setdefault(schema.simpleString(), []).append(path)
+    if not layouts:
+        return conform_layout(spark.createDataFrame([], TRIP_SCHEMA), profile, keep_extra)
+    named = F.try_url_decode(F.col("_metadata.file_name")).alias("source_file")
+    return union_layouts(conform_layout(spark.read.parquet(*files).select("*", named), profile, keep_extra) for files in layouts.values())
 
 
 def landed_trips(spark: SparkSession, folder: str, profile: str = "trusted",
                  keep_extra: Iterable[str] = ()) -> DataFrame:
-    """All landed trips of a table folder: the current and the legacy file layouts."""
-    return union_layouts(
-        conform_layout(read_table(spark, folder, name), profile, keep_extra)
-        for name in (TRIPS, TRIPS_LEGACY)
-    )
+    """All landed trips of a table folder: the current and the legacy file layouts.
+
+    Either table may also be a folder of monthly files as delivered, which have no ``source_file``.
+    """
+    def conformed(name: str) -> DataFrame:
+        raw = read_table(spark, folder, name)
+        if "source_file" in map(str.lower, raw.columns):
+            return conform_layout(raw, profile, keep_extra)
+        return delivered_trips(spark, table_path(folder, name), profile, keep_extra)
+
+    return union_layouts(map(conformed, (TRIPS, TRIPS_LEGACY)))
 
 
 def file_month(source_file: Column | str = "source_file") -> Column:

@@ -116,3 +116,25 @@ def read_weather_json(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         F.try_url_decode(F.col("_metadata.file_name")).alias("file_name"),
         "latitude", "longitude", "timezone", "hourly",
     )
+
+
+def read_flat_weather(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Read delivered flat files ``{borough}_YYYY_MM.parquet``, one row per hour.
+
+    A measure that a file lacks is null.
+    """
+    schema = T.StructType([T.StructField("time", T.TimestampNTZType()), *[T.StructField(m, T.DoubleType()) for m in MEASURES]])
+    return spark.read.schema(schema).parquet(*([paths] if isinstance(paths, str) else paths)) \
+        .select("*", F.try_url_decode(F.col("_metadata.file_name")).alias("file_name"))
+
+
+def flat_weather(rows: DataFrame) -> DataFrame:
+    """Rows of flat monthly files in the shape of ``flatten_weather``.
+
+    The borough comes from the file's name, and so does ``doc_start``, the month's first hour.
+    """
+    name = F.regexp_replace("file_name", r"\.parquet$", ".json")
+    month = F.regexp_extract(name, MONTHLY_SUFFIX, 1), F.regexp_extract(name, MONTHLY_SUFFIX, 2)
+    return rows.select("file_name", borough_from_file(name).alias("borough"), "time", *MEASURES,
+                       F.try_to_timestamp(F.concat_ws("-", *month, F.lit("01"))).cast("timestamp_ntz").alias("doc_start")) \
+        .filter(F.col("time").isNotNull())
