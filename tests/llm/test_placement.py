@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -67,6 +68,16 @@ def test_url_templates_tell_deep_segments_apart(spark):
     assert [r.verdict for r in got] == ["block"] * 20 + ["allow"] * 20
 
 
+def test_labelled_pages_judge_their_template_and_long_urls_cost_nothing(spark):
+    urls = [f"https://shop.example.org/{kind}/{k}" for kind in ("offers", "help") for k in range(100, 130)] + ["http://x.org/" + "a/" * 2000, None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    labels = spark.createDataFrame([(k, k >= 30) for k in range(0, 60, 3)] + [(0, True), (None, False), (7, None)], "page_id int, good boolean")
+    started = time.monotonic()
+    got = [r.verdict for r in judge_urls(pages, labels=labels).orderBy("page_id").collect()]
+    assert got == ["block"] * 30 + ["allow"] * 32
+    assert time.monotonic() - started < 60  # one round of jobs per segment would take many minutes
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CHUNK_ROWS", 100)
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 16)

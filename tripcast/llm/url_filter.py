@@ -22,6 +22,7 @@ from tripcast.sources.tables import read_table
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
          ("allow", "org", "/fr/")]
 SIGNIFICANT = 2.0    # standard errors by which a share must differ from what is expected
+LEAST_PAGES = 1 + int(SIGNIFICANT**2)  # below a node; with fewer, no share differs significantly from a half
 PRIOR_PAGES = 4.0    # weight of the even prior in the smoothed share
 LEAST_PURITY = 0.3   # templates with a smaller smoothed share of allowed pages are rejected
 
@@ -72,11 +73,15 @@ def judged_templates(paths: DataFrame) -> DataFrame:
         parent = F.slice("template", 1, level - 1)
         word = F.get("template", F.lit(level - 1))
         free = (F.size("template") >= level) & (F.col("named") < level)
-        words = tree.filter(free & (word != "*")).groupBy("host", parent.alias("parent"), word.alias("word")) \
-            .agg(F.sum("pages").alias("pages"))
-        varied = stored(words.groupBy("host", "parent").agg(F.count_if(F.col("pages") == 1).alias("single"), F.sum("pages").alias("all")) \
-            .filter(F.col("single") / F.col("all") - 0.5 > SIGNIFICANT * F.sqrt(0.25 / F.col("all"))) \
-            .select("host", "parent", F.lit(True).alias("varies")), "varied_nodes")
+        words = tree.filter(F.size("template") >= level) \
+            .groupBy("host", parent.alias("parent"), word.alias("word"), (free & (word != "*")).alias("free")).agg(F.sum("pages").alias("pages"))
+        own = F.when(F.col("free"), F.col("pages")).otherwise(0)
+        nodes = stored(words.groupBy("host", "parent").agg(F.sum("pages").alias("below"), F.sum(own).alias("all"), F.count_if(own == 1).alias("single"))
+                       .filter(F.col("below") >= LEAST_PAGES), "tree_nodes")
+        if nodes.isEmpty():
+            break  # nor can any node further down vary
+        varied = nodes.filter(F.col("single") / F.nullif("all", F.lit(0)) - 0.5 > SIGNIFICANT * F.sqrt(0.25 / F.nullif("all", F.lit(0)))) \
+            .select("host", "parent", F.lit(True).alias("varies"))
         if varied.isEmpty():
             continue
         general = F.concat(parent, F.array(F.lit("*")), F.slice("template", F.lit(level + 1), F.size("template")))
@@ -96,12 +101,13 @@ def judged_templates(paths: DataFrame) -> DataFrame:
     return tree.select("host", "segments", "template").join(judged, ["host", "template"]).select("host", "segments", "purity")
 
 
-def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules=RULES, labels: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict of every row.
 
-    A rule's verdict stands; other pages are blocked if their template is rejected. The pages
-    that rules decide are the labelled ones. A template without labelled pages is allowed, as
-    are pages without a URL.
+    A rule's verdict stands; other pages are blocked if their template is rejected. Templates are
+    judged by the pages that rules decide and by ``labels`` (page_id, good), which say of some pages
+    whether they are good. A page that any label calls bad counts as bad. A template of which nothing
+    is known is allowed, as are pages without a URL.
     """
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path")) \
@@ -109,6 +115,9 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
         .withColumn("named", named_segments(F.col("host"), F.col("path"), rules)) \
         .withColumn("segments", _segments(F.col("path"), F.col("named")))
     known = F.col("found.verdict")
+    if labels is not None:
+        urls = urls.join(labels.groupBy("page_id").agg(F.min("good").alias("good")), "page_id", "left")
+        known = F.coalesce(known, F.when(F.col("good"), "allow").when(~F.col("good"), "block"))
     counts = stored(urls.groupBy("host", "segments").agg(
         F.max("named").alias("named"), F.count_distinct("path").alias("pages"),
         F.count_if(known == "allow").alias("allowed"), F.count_if(known == "block").alias("blocked")), "templates")
@@ -116,7 +125,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
                       .select("host", "segments", F.lit(True).alias("rejected")), "rejected_templates")
     return urls.join(rejected, ["host", "segments"], "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
-        F.coalesce(known, F.when(F.col("rejected"), "block"), F.lit("allow")).alias("verdict"))
+        F.coalesce("found.verdict", F.when(F.col("rejected"), "block"), F.lit("allow")).alias("verdict"))
 
 
 def filtered_pages(spark: SparkSession, folder: str) -> DataFrame:
