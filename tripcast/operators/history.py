@@ -92,8 +92,13 @@ def route_history(silver: DataFrame, snapshots: DataFrame, horizons=HORIZONS) ->
     One row per snapshot and directed zone-name pair with a trip in its longest window.
     An empty shorter horizon has count 0 and null averages.
     """
+    return history_from_sums(route_months(silver), snapshots, horizons)
+
+
+def history_from_sums(monthly: DataFrame, snapshots: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """``route_history`` from the rows of ``route_months``, which may be stored and kept current."""
     horizons = tuple(sorted(horizons))
-    fanned = _fan_out(route_months(silver), snapshots, horizons[-1])
+    fanned = _fan_out(monthly, snapshots, horizons[-1])
     aggs = []
     for h in horizons:
         inside = F.col("lag_months") <= h

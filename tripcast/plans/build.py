@@ -117,12 +117,45 @@ def refresh_history(silver: DataFrame, path: str, month: dt.date, last_month: dt
     snaps = history.snapshot_months(silver, history.HISTORY_START, end).filter(
         F.col("snapshot_month").between(F.lit(first), F.lit(last))
     )
-    refreshed = history.route_history(visible, snaps).checkpoint()
+    _replace_snapshots(history.route_history(visible, snaps), path, first, last)
+    return first, last
+
+
+def _replace_snapshots(refreshed: DataFrame, path: str, first: dt.date, last: dt.date) -> None:
+    """Make ``refreshed`` the stored history's snapshots from ``first`` to ``last``."""
+    refreshed = refreshed.checkpoint()
     write_history(refreshed, path, refresh=True)
     # Snapshots that lost their last trip; at most one per month of the range.
     emptied = stored_months(refreshed.sparkSession, path).filter(F.col("snapshot_month").between(F.lit(first), F.lit(last))) \
         .join(refreshed, "snapshot_month", "left_anti").collect()
     clear_partitions(refreshed.sparkSession, path, "snapshot_month", [row.snapshot_month for row in emptied])
+
+
+def store_route_sums(silver: DataFrame, path: str, months: list[dt.date] | None = None) -> DataFrame:
+    """Store the sums per month and route that history is made of, or replace those of ``months``.
+
+    ``silver`` is stored by pickup month, so only the trips of these months are read.
+    """
+    changed = silver if months is None else silver.filter(F.col(PICKUP_MONTH).isin(months))
+    sums = history.route_months(changed).checkpoint()
+    overwrite_partitions(sums.hint("rebalance", "month"), path, ["month"])
+    if months is not None:
+        filled = {row.month for row in sums.select("month").distinct().collect()}
+        clear_partitions(silver.sparkSession, path, "month", [month for month in months if month not in filled])
+    return silver.sparkSession.read.schema(sums.schema).parquet(path)
+
+
+def update_history(silver: DataFrame, sums_path: str, path: str, months: list[dt.date]) -> tuple[dt.date, dt.date]:
+    """Bring stored history up to date after the trips of ``months`` changed.
+
+    Reads the trips of these months and, for all others, the stored sums. Returns the (first, last)
+    snapshot months that were replaced.
+    """
+    sums = store_route_sums(silver, sums_path, months)
+    first, last = min(months), min(history.affected_snapshots(max(months))[1], history.HISTORY_END.replace(day=1))
+    snapshots = silver.select(F.col(PICKUP_MONTH).alias("snapshot_month")).filter(F.col("snapshot_month").between(F.lit(first), F.lit(last)))
+    seen = sums.filter((F.col("month") >= F.add_months(F.lit(first), -max(history.HORIZONS))) & (F.col("month") < F.lit(last)))
+    _replace_snapshots(history.history_from_sums(seen, snapshots), path, first, last)
     return first, last
 
 

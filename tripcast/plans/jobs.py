@@ -701,12 +701,13 @@ def month_range_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_layers_without(spark: SparkSession, folder: str, layers: Layers, file_name: str | None) -> None:
-    """Store silver, history and features as they stood before ``file_name`` arrived (None: of all files)."""
+    """Store silver, route sums, history and features as they stood before ``file_name`` arrived (None: of all files)."""
     trusted = S.landed_trips(spark, folder, "trusted").filter(~F.col("source_file").eqNullSafe(F.lit(file_name)))
     silver_path, hist_path = layers.path("silver"), layers.path("history")
     B.write_by_pickup_month(B.warehouse_silver(trusted, layers.zones()), silver_path)
     TB.save_table(B.months_per_file(trusted), layers.path("file_months"), mode="replace")
-    B.write_history(B.build_history(spark.read.parquet(silver_path)), hist_path)
+    sums = B.store_route_sums(spark.read.parquet(silver_path), layers.path("route_months"))
+    B.write_history(history.history_from_sums(sums, history.snapshot_months(spark.read.parquet(silver_path))), hist_path)
     B.write_features(B.feature_table(spark.read.parquet(silver_path), layers.calendar(), layers.weather(),
                                      spark.read.parquet(hist_path)), layers.path("features"))
 
@@ -714,9 +715,9 @@ def build_layers_without(spark: SparkSession, folder: str, layers: Layers, file_
 def add_month_file(spark: SparkSession, folder: str, layers: Layers, file_name: str) -> bool:
     """Bring stored silver, history and features up to date after ``file_name`` lands, new or corrected.
 
-    Rewrites only the silver pickup-month partitions that the file's rows fall in or fell in
-    before, the route history snapshots those months can affect (up to twelve months later) and
-    the feature partitions of the same months. Returns False when the file has and had no valid trip.
+    Reads the trips of the pickup months that the file's rows fall in or fell in before, and
+    rewrites only these months of silver and of the route sums, the history snapshots that they can
+    affect (up to twelve months later) and the feature partitions of the same months. Returns False when the file has and had no valid trip.
     """
     trusted = S.landed_trips(spark, folder, "trusted")
     zones_ = layers.zones()
@@ -732,13 +733,16 @@ def add_month_file(spark: SparkSession, folder: str, layers: Layers, file_name:
     filled = {row[0] for row in file_months.select(B.PICKUP_MONTH).distinct().collect()}
     emptied = [month for month in touched if month not in filled]
 
-    rebuilt = B.warehouse_silver(trusted, zones_).withColumn(
+    # A plain range reaches the files' statistics; the months between the first and last are then sorted out.
+    pickup, after = F.col("tpep_pickup_datetime"), F.add_months(F.lit(max(touched)), 1)
+    near = trusted.filter((pickup >= F.lit(min(touched)).cast("timestamp_ntz")) & (pickup < after.cast("timestamp_ntz")))
+    rebuilt = B.warehouse_silver(near, zones_).withColumn(
         B.PICKUP_MONTH, F.trunc("tpep_pickup_datetime", "month")).filter(F.col(B.PICKUP_MONTH).isin(touched))
     TB.overwrite_partitions(rebuilt.hint("rebalance", B.PICKUP_MONTH), silver_path, [B.PICKUP_MONTH])
     TB.clear_partitions(spark, silver_path, B.PICKUP_MONTH, emptied)
 
     silver = spark.read.parquet(silver_path)
-    first, last = B.refresh_history(silver, hist_path, min(touched), max(touched))
+    first, last = B.update_history(silver, layers.path("route_months"), hist_path, touched)
     feats = B.feature_table(
         silver.filter(F.col(B.PICKUP_MONTH).between(F.lit(first), F.lit(last))).drop(B.PICKUP_MONTH),
         layers.calendar(), layers.weather(), spark.read.parquet(hist_path))
