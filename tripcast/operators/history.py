@@ -61,18 +61,25 @@ def snapshot_months(silver: DataFrame, start: dt.date = HISTORY_START,
 
 
 def route_months(silver: DataFrame) -> DataFrame:
-    """One row per (pickup month, route): trip count, and per measure a sum and a count."""
+    """One row per (pickup month, route): trip count, and per measure a sum and a count.
+
+    Trips without a known route are summed up too, so that every month with trips has a row.
+    """
     values = _measure_values(silver)
     aggs = [F.count(F.lit(1)).alias("n")]
     for m, v in values.items():
         aggs += [F.sum(v).alias(f"{m}_sum"), F.count(v).alias(f"{m}_n")]
     return (
-        silver.filter(F.col("pu_zone").isNotNull() & F.col("do_zone").isNotNull())
-        .groupBy(F.trunc("tpep_pickup_datetime", "month").alias("month"), *ROUTE_KEYS)
+        silver.groupBy(F.trunc("tpep_pickup_datetime", "month").alias("month"), *ROUTE_KEYS)
         .agg(*aggs)
     )
 
 
+def months_with_trips(monthly: DataFrame, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END) -> DataFrame:
+    """``snapshot_months`` from the rows of ``route_months``."""
+    return monthly.filter(F.col("month").between(F.lit(start.replace(day=1)), F.lit(end))).select(F.col("month").alias("snapshot_month")).distinct()
+
+
 def _snapshot_dim(snapshots: DataFrame) -> DataFrame:
     """Snapshot months, broadcast: one row per calendar month of the history span, so
     the dimension is bounded by the span (24 rows for two years), never by trip volume."""
@@ -98,7 +105,7 @@ def route_history(silver: DataFrame, snapshots: DataFrame, horizons=HORIZONS) ->
 def history_from_sums(monthly: DataFrame, snapshots: DataFrame, horizons=HORIZONS) -> DataFrame:
     """``route_history`` from the rows of ``route_months``, which may be stored and kept current."""
     horizons = tuple(sorted(horizons))
-    fanned = _fan_out(monthly, snapshots, horizons[-1])
+    fanned = _fan_out(monthly.dropna(subset=ROUTE_KEYS), snapshots, horizons[-1])
     aggs = []
     for h in horizons:
         inside = F.col("lag_months") <= h

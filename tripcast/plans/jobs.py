@@ -707,7 +707,7 @@ def build_layers_without(spark: SparkSession, folder: str, layers: Layers, file_
     B.write_by_pickup_month(B.warehouse_silver(trusted, layers.zones()), silver_path)
     TB.save_table(B.months_per_file(trusted), layers.path("file_months"), mode="replace")
     sums = B.store_route_sums(spark.read.parquet(silver_path), layers.path("route_months"))
-    B.write_history(history.history_from_sums(sums, history.snapshot_months(spark.read.parquet(silver_path))), hist_path)
+    B.write_history(history.history_from_sums(sums, history.months_with_trips(sums)), hist_path)
     B.write_features(B.feature_table(spark.read.parquet(silver_path), layers.calendar(), layers.weather(),
                                      spark.read.parquet(hist_path)), layers.path("features"))
 

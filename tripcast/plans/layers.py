@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import features as FE
+from tripcast.operators import history
 from tripcast.plans import build as B
 from tripcast.workspace import new_run_folder, temporary_folder
 
@@ -70,7 +71,10 @@ class Layers:
 
     def history(self) -> DataFrame:
         def make():
-            B.write_history(B.build_history(self.silver()), self.path("history"))
+            # Trips are read once and reduced to sums; silver is not stored for this alone.
+            trips = self._done.get("silver", B.warehouse_silver(self.trusted_trips(), self.zones()))
+            sums = history.route_months(trips).checkpoint()
+            B.write_history(history.history_from_sums(sums, history.months_with_trips(sums)), self.path("history"))
             return self.spark.read.parquet(self.path("history"))
         return self._once("history", make)
 
