@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripcast.operators import cleaning, encoding, history, metrics, sampling
 from tripcast.operators import weather as WO
 from tripcast.operators.features import time_of_day, trip_flags
+from tripcast.operators import ids
 from tripcast.operators.ids import with_trip_ids
 from tripcast.sources.trips import TRIP_SCHEMA, conform_layout
 from tripcast.sources.weather import flatten_weather, weather_file_keys
@@ -199,9 +200,20 @@ def test_metrics_example(spark):
 
 def test_trip_ids_unique_and_stable(spark):
     df = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "a int, b string")
-    ids1 = sorted(r["trip_id"] for r in with_trip_ids(df).collect())
-    ids2 = sorted(r["trip_id"] for r in with_trip_ids(df.repartition(3)).collect())
-    assert ids1 == ids2 and len(set(ids1)) == 3
+    first = sorted(r["trip_id"] for r in with_trip_ids(df).collect())
+    second = sorted(r["trip_id"] for r in with_trip_ids(df.repartition(3)).collect())
+    assert first == second and len(set(first)) == 3
+
+
+def test_occurrences_number_copies_by_the_other_columns(spark, monkeypatch):
+    monkeypatch.setattr(ids, "COPIES_PER_BLOCK", 3)  # copies reach over several blocks
+    rows = [(1, None)] * 8 + [(1, "b")] * 5 + [(None, "c")] * 2 + [(k, "d") for k in range(2, 40)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(5)
+    got = ids.with_occurrence(df, "n", ["a"]).collect()
+    assert sorted(map(repr, ((r.a, r.b) for r in got))) == sorted(map(repr, rows))
+    assert sorted((r.n, r.b) for r in got if r.a == 1) == [(n, None if n <= 8 else "b") for n in range(1, 14)]
+    assert sorted(r.n for r in got if r.a is None) == [1, 2] and {r.n for r in got if (r.a or 0) > 1} == {1}
+    assert ids.with_occurrence(df.limit(0), "n").count() == 0
 
 
 WEATHER_SCHEMA = ("file_name string, hourly struct<time: array<string>, temperature_2m: array<double>, "
@@ -254,7 +266,7 @@ def test_latest_delivery_wins(spark):
 
 def test_salted_history_join_equals_broadcast_join(spark):
     from tests.compare import rows_of
-    from tripcast.operators.features import join_route_history
+    from tripcast.operators.features import hot_routes, join_route_history
     # Made-up trips on one hot route and one quiet route.
     pickups = [dt.datetime(2024, 1, 15)] * 30 + [dt.datetime(2024, 2, 10)] * 5
     silver = _history_input(spark, pickups).unionByName(
@@ -262,7 +274,9 @@ def test_salted_history_join_equals_broadcast_join(spark):
     hist = history.route_history(silver, history.snapshot_months(silver))
     trips = silver.repartition(4)
     broadcast = join_route_history(trips, hist)
-    salted = join_route_history(trips, hist, max_broadcast_rows=0, salt_buckets=4)
+    hot = [(r._month, r._pu, r._do) for r in hot_routes(trips, 0.5).collect()]
+    assert len(hot) == 1 and hot[0][0] == dt.date(2024, 1, 1)
+    salted = join_route_history(trips, hist, max_broadcast_rows=0, salt_buckets=4, hot_share=0.5)
     assert salted.count() == silver.count()
     assert rows_of(salted.select(*broadcast.columns).collect()) == rows_of(broadcast.collect())
 

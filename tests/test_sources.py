@@ -134,3 +134,11 @@ def test_features_with_the_office_calendar(spark, small_tables):
     got = rows.groupBy("pickup_date").agg(F.min("is_holiday").alias("low"), F.max("is_holiday").alias("high"), F.min("is_weekend").alias("weekend")).collect()
     assert all(r.low == r.high == holidays.get(str(r.pickup_date)) for r in got)
     assert all(r.weekend == (r.pickup_date.weekday() > 4) for r in got if str(r.pickup_date) in holidays)
+
+
+def test_compact_trips_lie_in_few_files_per_month(spark, small_tables):
+    month = (F.col("tpep_pickup_datetime") >= "2024-03-01") & (F.col("tpep_pickup_datetime") < "2024-04-01")
+    stored = jobs.bronze_compact(spark, small_tables)
+    file_name = F.input_file_name()
+    assert stored.select(file_name).distinct().count() == 6
+    assert 1 <= stored.filter(month).select(file_name).distinct().count() <= 2

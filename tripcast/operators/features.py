@@ -48,6 +48,8 @@ MAX_CALENDAR_ROWS = 100_000
 MAX_HISTORY_BROADCAST_ROWS = 300_000
 # Buckets that spread one route's trips when route history is joined by a shuffle.
 HISTORY_SALT_BUCKETS = 16
+# A route with more than this share of all trips is too much for one task of the join.
+HOT_ROUTE_SHARE = 0.001
 
 
 def time_of_day(trips: DataFrame) -> DataFrame:
@@ -130,34 +132,49 @@ def join_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     return trips.join(w, cond, "left").drop("_wd", "_wh", "_wb")
 
 
+def hot_routes(trips: DataFrame, share: float = HOT_ROUTE_SHARE) -> DataFrame:
+    """Months and routes (``_month``, ``_pu``, ``_do``) with more than ``share`` of all trips.
+
+    So there are fewer than ``1 / share`` of them. Missing zones count as a route.
+    """
+    counts = trips.groupBy(F.trunc("tpep_pickup_datetime", "month").alias("_month"), F.col("pu_zone").alias("_pu"),
+                           F.col("do_zone").alias("_do")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.filter(F.col("_n") > total * share).drop("_n")
+
+
 def join_route_history(trips: DataFrame, history: DataFrame,
                        max_broadcast_rows: int = MAX_HISTORY_BROADCAST_ROWS,
-                       salt_buckets: int = HISTORY_SALT_BUCKETS) -> DataFrame:
+                       salt_buckets: int = HISTORY_SALT_BUCKETS, hot_share: float = HOT_ROUTE_SHARE) -> DataFrame:
     """Attach the history of the trip's own pickup month; never an older snapshot.
 
     Route history is at most zones squared per month. When its size check allows, it is
-    broadcast. Otherwise the join is salted: each trip takes one of ``salt_buckets``
-    buckets and every history row is copied to all of them, so the busiest route's trips
-    are spread over that many tasks instead of landing in one.
+    broadcast. Otherwise both sides are shuffled by month and route, and only routes with more
+    than ``hot_share`` of all trips are salted: their trips are spread over ``salt_buckets``
+    buckets and their history is copied to each.
     """
     h = history.select(
         F.col("snapshot_month").alias("_snap"),
         F.col("pu_zone").alias("_pz"), F.col("do_zone").alias("_dz"),
         *history_columns(),
     )
-    keys = [F.trunc(trips["tpep_pickup_datetime"], "month"), trips["pu_zone"], trips["do_zone"]]
+    month = F.trunc("tpep_pickup_datetime", "month")
+    matches = (month == F.col("_snap")) & (F.col("pu_zone") == F.col("_pz")) & (F.col("do_zone") == F.col("_dz"))
     if fits_broadcast(h, max_broadcast_rows):
-        h = F.broadcast(h)
-        cond = (keys[0] == h["_snap"]) & (keys[1] == h["_pz"]) & (keys[2] == h["_dz"])
-        return trips.join(h, cond, "left").drop("_snap", "_pz", "_dz")
-    salted = trips.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
-    copies = h.withColumn("_hsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    cond = (
-        (F.trunc(salted["tpep_pickup_datetime"], "month") == copies["_snap"])
-        & (salted["pu_zone"] == copies["_pz"]) & (salted["do_zone"] == copies["_dz"])
-        & (salted["_salt"] == copies["_hsalt"])
-    )
-    return salted.join(copies, cond, "left").drop("_snap", "_pz", "_dz", "_salt", "_hsalt")
+        return trips.join(F.broadcast(h), matches, "left").drop("_snap", "_pz", "_dz")
+
+    hot = F.broadcast(hot_routes(trips, hot_share).withColumn("_buckets", F.lit(salt_buckets)))
+
+    def with_buckets(rows: DataFrame, *keys: Column) -> DataFrame:
+        same = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, ("_month", "_pu", "_do"))]
+        return rows.join(hot, same, "left").drop("_month", "_pu", "_do").fillna(1, ["_buckets"])
+
+    salted = with_buckets(trips, month, F.col("pu_zone"), F.col("do_zone")) \
+        .withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.col("_buckets"))).drop("_buckets")
+    copies = with_buckets(h, F.col("_snap"), F.col("_pz"), F.col("_dz")) \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
+    return salted.join(copies, matches & (F.col("_salt") == F.col("_copy")), "left") \
+        .drop("_snap", "_pz", "_dz", "_salt", "_copy")
 
 
 def trip_features(silver: DataFrame, trip_calendar: DataFrame, weather: DataFrame,

@@ -63,10 +63,13 @@ def bronze_raw_union(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_compact(spark: SparkSession, folder: str, files: int = 6) -> DataFrame:
     """Union drifting trip files by name, rewrite them as ``files`` files and register
-    the table by its location."""
+    the table by its location.
+
+    Each file holds a range of pickup times, so a reader of one month skips the others.
+    """
     raw = S.landed_trips(spark, folder, "bronze", keep_extra=[S.CONGESTION_ZONE_FEE])
     path = new_run_folder(spark, "bronze-compact") + "/bronze_compact"
-    TB.save_table(raw, path, mode="create", files=files)
+    TB.save_table(raw, path, mode="create", files=files, sort_by=["tpep_pickup_datetime", "tpep_dropoff_datetime", "total_amount"])
     return TB.publish(spark, "bronze_compact", path).select(*S.TRIP_COLUMN_NAMES, S.CONGESTION_ZONE_FEE)
 
 
