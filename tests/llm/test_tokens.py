@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripcast.llm import kneser_ney as K
 from tripcast.llm.bpe import WordBpe, encode_texts
-from tripcast.llm.license_scan import scan_licenses
+from tripcast.llm.license_scan import Detection, Scanner, resolve, scan_licenses
 from tripcast.llm.packing import ByteLevelEncoder, packed_documents, plan_sequences, vocabulary
 
 TEXTS = ["", " ", "Hello  world", "a\n b \n c ", " lead", "tail ", "x\n\n\ny", "it's 12,345 ΑΣ Σ İstanbul ﬁ é é",
@@ -97,6 +98,46 @@ def test_licenses(documents):
     assert (got[7].base_labels, got[7].n_base, got[7].score) == ("", 0, 0.95)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so"""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice."""
+GNU = """it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at
+your option) any later version."""
+
+
+@pytest.mark.parametrize("text, labels", [
+    (MIT + ", subject to the following conditions:", "mit"),
+    (MIT + ". THE SOFTWARE IS PROVIDED", "mit-0"),
+    (BSD, "bsd-2-clause"),
+    (BSD + " 3. Neither the name of the copyright holder", "bsd-3-clause"),
+    (BSD + " 3. All advertising materials mentioning features 4. Neither the name of the owner", "bsd-4-clause"),
+    (GNU.format("General Public License", 3), "gpl,gpl-3.0"),
+    (GNU.format("Lesser General Public License", "2.1"), "gpl,lgpl-2.1"),
+    ("Licensed under the BSD license", "bsd"),
+    ("Licensed under MIT.", "mit"),
+    ("SPDX-License-Identifier: (Apache-2.0 OR MIT)", "apache-2.0,mit"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 AND BSD-3-Clause", "bsd-3-clause,gpl-2.0"),
+    ("a Creative Commons work, licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa-4.0"),
+    ("Available under Python 2.7", ""),
+    ("provided under the MIT OpenCourseWare programme", ""),
+    ("they permit a licence for the driver", ""),
+])
+def test_license_texts_notices_and_lookalikes(text, labels):
+    assert Scanner().scan(text)[5] == labels
+
+
+def test_keywords_never_hide_a_match():
+    scanner = Scanner()
+    texts = [MIT, BSD, "released under gnu gpl v3", "license cc0 1 0", "ms pl license", "freebsd license", "psf license 2"]
+    for text in (" ".join(re.findall("[a-z0-9]+", t.lower())) for t in texts):
+        assert resolve([Detection(*m.span(m.lastindex or 0), r) for r in scanner.rules for m in r.pattern.finditer(text)]) \
+            == scanner.detect(text)
+    assert min(len(k) for r in scanner.rules for k in r.keywords) >= 3
+
+
 def test_ngrams_stay_in_their_text(monkeypatch):
     monkeypatch.setattr(K, "CHUNK_BYTES", 7)  # texts reach over several chunks
     texts = ["", "a longer text", "b", "", "é", "end of it", ""]
