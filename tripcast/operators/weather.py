@@ -42,9 +42,11 @@ def weather_hourly(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def latest_per_key(hourly: DataFrame, order_cols: list[str]) -> DataFrame:
+def latest_per_key(hourly: DataFrame, order_cols: list[str], keep: list[str] | None = None) -> DataFrame:
     """One row per weather key: the row with the greatest ``order_cols`` wins.
 
+    ``keep`` names further columns to return.
+
     A key is delivered at most a handful of times (bulk, monthly, overflow day), so the
     window sorts tiny groups.
     """
@@ -52,7 +54,7 @@ def latest_per_key(hourly: DataFrame, order_cols: list[str]) -> DataFrame:
     return (
         hourly.withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
-        .select(*HOURLY_COLUMNS)
+        .select(*HOURLY_COLUMNS, *(keep or []))
     )
 
 

@@ -576,6 +576,7 @@ EXPECTED_SQL: dict[str, str] = {
     "weather_hourly": WEATHER_HOURLY_SQL,
     "weather_features": WEATHER_FEATURES_SQL,
     "ingest_weather": INGEST_WEATHER_SQL,
+    "weather_document_stream": INGEST_WEATHER_SQL,
     "missing_inputs": MISSING_INPUTS_SQL,
     "rank_importance": RANK_IMPORTANCE_SQL,
     "top_features": TOP_FEATURES_SQL,

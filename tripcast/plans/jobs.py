@@ -316,6 +316,17 @@ def ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(store).select(*WO.HOURLY_COLUMNS)
 
 
+def weather_document_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly weather table after a stream has merged all delivered documents into it."""
+    from tripcast.streaming.weather_files import start_weather_stream
+    root = new_run_folder(spark, "weather-stream")
+    schema = B.weather_docs(spark, folder).schema
+    # A pattern, since a stream takes a plain path for a folder.
+    docs = spark.readStream.schema(schema).parquet(f"{folder}/{T.WEATHER_DOCS}*.parquet")
+    start_weather_stream(docs, f"{root}/weather", f"{root}/progress").awaitTermination()
+    return TB.read_or_fail(spark, f"{root}/weather").select(*WO.HOURLY_COLUMNS)
+
+
 def missing_inputs(spark: SparkSession, folder: str) -> DataFrame:
     expected = landing.expected_inputs(spark, ("2023-01", "2024-12"), WEATHER_BOROUGHS, ("2024-07", "2024-12"))
     return landing.missing_inputs(expected, landing.landed_listing(spark, folder))

@@ -106,12 +106,16 @@ WEATHER_DOC_SCHEMA = T.StructType([
 
 
 def read_weather_json(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read delivered JSON documents (one per file) into the ``weather_docs`` shape.
+    """Read delivered JSON documents (one per file) into the ``weather_docs`` shape."""
+    return name_documents(spark.read.schema(WEATHER_DOC_SCHEMA).json(paths, multiLine=True))
+
+
+def name_documents(docs: DataFrame) -> DataFrame:
+    """Delivered documents with the names of their files.
 
     ``file_name`` comes from the file itself, decoded from its URL form (a space in a
     name arrives as %20), so the borough key can be taken from it.
     """
-    docs = spark.read.schema(WEATHER_DOC_SCHEMA).json(paths, multiLine=True)
     return docs.select(
         F.try_url_decode(F.col("_metadata.file_name")).alias("file_name"),
         "latitude", "longitude", "timezone", "hourly",
