@@ -3,7 +3,8 @@
 The index is a table of one row per distinct text, bucketed and sorted by the text's
 SHA-256 digest. A batch is reduced to one candidate row per digest, which finds the
 digests that are new by a sort-merge anti-join against the index; the index side is
-already dealt out and sorted by digest, so only the batch moves. New rows are appended.
+already dealt out by digest, so only the batch moves. New rows are appended as one sorted file
+per bucket; the join brings a bucket's files into one order again.
 The index lives in a folder and can be opened again in any later session.
 """
 
