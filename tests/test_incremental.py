@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tests.compare import rows_of
-from tripcast.plans import jobs
+from tripcast.operators import features
+from tripcast.plans import build, jobs
 from tripcast.plans.layers import Layers
 
 
@@ -17,3 +18,15 @@ def test_adding_a_month_equals_a_full_build(spark, small_tables):
     for layer, stored in (("silver", full.silver()), ("features", full.features())):
         got = spark.read.parquet(incremental.path(layer))
         assert rows_of(got.select(*stored.columns).collect()) == rows_of(stored.collect()), layer
+
+
+def test_features_with_large_history_are_joined_month_by_month(spark, small_tables, monkeypatch):
+    layers = Layers(spark, small_tables, "by-month-test")
+    whole = layers.features()
+    # Three months are enough to see that each gets its own snapshot.
+    silver = layers.silver().filter("pickup_month BETWEEN '2024-01-01' AND '2024-03-01'")
+    monkeypatch.setattr(features, "MAX_HISTORY_BROADCAST_ROWS", 0)
+    build.store_features(silver, layers.calendar(), layers.weather(), layers.history(), layers.path("by_month"))
+    by_month = spark.read.parquet(layers.path("by_month"))
+    expected = whole.filter("pickup_month BETWEEN '2024-01-01' AND '2024-03-01'")
+    assert rows_of(by_month.select(*whole.columns).collect()) == rows_of(expected.collect())
