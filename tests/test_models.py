@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +52,12 @@ def test_scored_trips_come_from_the_trained_model(spark, small_tables, monkeypat
     assert importance.filter("importance_type = 'weight'").count() == importance.filter("importance_type = 'gain'").count() > 3
     round_trip = jobs.model_round_trip(spark, small_tables).collect()
     assert len(round_trip) == trained.n_test and all(r.prediction_before == r.prediction_after for r in round_trip)
+
+
+def test_folds_with_equal_settings_are_fitted_together(split, monkeypatch):
+    rows = split[0].unionByName(split[1]).withColumn(FE.PICKUP_MONTH, F.trunc("pickup_date", "month"))
+    calls, together = [], training.fit_together
+    monkeypatch.setattr(training, "fit_together", lambda *given: calls.append(given[1]) or together(*given))
+    june, july = training.monthly_folds(dt.date(2024, 6, 1), dt.date(2024, 7, 1), learner=QUICK)
+    models = training.fit_folds(rows, [june, july, training.Fold(july.test_month, 3, {**QUICK, "maxDepth": 2}, "flat")])
+    assert sorted(map(len, calls)) == [1, 2] and models.keys() == {june.run_name, july.run_name, "flat"}
