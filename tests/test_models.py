@@ -11,6 +11,7 @@ from tests.compare import rows_of
 from tripcast.operators import features as FE
 from tripcast.operators import metrics
 from tripcast.plans import jobs, training
+from tripcast.plans.layers import Layers
 
 QUICK = {"maxIter": 5, "maxDepth": 3}
 
@@ -61,3 +62,14 @@ def test_folds_with_equal_settings_are_fitted_together(split, monkeypatch):
     june, july = training.monthly_folds(dt.date(2024, 6, 1), dt.date(2024, 7, 1), learner=QUICK)
     models = training.fit_folds(rows, [june, july, training.Fold(july.test_month, 3, {**QUICK, "maxDepth": 2}, "flat")])
     assert sorted(map(len, calls)) == [1, 2] and models.keys() == {june.run_name, july.run_name, "flat"}
+
+
+def test_models_need_no_other_trip_columns(spark, small_tables):
+    month = dt.date(2024, 6, 1)
+    layers = Layers(spark, small_tables, months=[month])
+    columns = [c for c in FE.MODEL_COLUMNS if not c.startswith("avg_")]  # the last digits of averages vary
+    narrow = layers.complete(columns)
+    assert {*spark.read.parquet(layers.path("model_trips")).columns} == {*FE.MODEL_TRIP_COLUMNS, FE.PICKUP_MONTH}
+    whole = Layers(spark, small_tables, months=[month], weather=layers.weather(), history=layers.history())
+    expected = whole.complete([*columns, "trip_distance"]).drop("trip_distance")
+    assert rows_of(narrow.collect()) == rows_of(expected.collect()) and narrow.count() > 0
